@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters Python's str.strip() removes: Unicode White_Space plus the
@@ -98,3 +98,13 @@ def plain_double(c: Column | str) -> Column:
 def round_half_up(c: Column | str, scale: int = 0) -> Column:
     """Round half away from zero on the decimal value of the double."""
     return F.round(col(c), scale)
+
+
+def barrier(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once and expose the values as new columns.
+
+    Downstream projections would otherwise inline wide expressions (such as
+    JSON type tags) into every place that uses them; a generator's output can
+    not be inlined, so each expression runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
