@@ -35,18 +35,22 @@ class Imputer:
                 return v
         raise KeyError(f"no median for base feature {feature} in {self.variant}")
 
-    def input_columns(self) -> list[Column]:
-        """Model inputs in feature order, as named double columns."""
-        cols = [F.coalesce(F.col(f).cast("double"), F.lit(self.median(f))).alias(f)
-                for f in self.base_features]
+    def input_map(self) -> dict[str, Column]:
+        """Model input name -> expression, in feature order."""
+        cols = {f: F.coalesce(F.col(f).cast("double"), F.lit(self.median(f)))
+                for f in self.base_features}
         for ind in self.indicator_features:
-            base = ind[: -len("_missing")]
-            cols.append(F.col(base).isNull().cast("double").alias(ind))
+            cols[ind] = F.col(ind[: -len("_missing")]).isNull().cast("double")
         return cols
 
-    def vector(self) -> Column:
-        """Model inputs in feature order as one array<double>."""
-        return F.array(*self.input_columns())
+    def input_columns(self, names=None) -> list[Column]:
+        """Model inputs (all, or the named ones in the given order) as named double columns."""
+        m = self.input_map()
+        return [m[n].alias(n) for n in (names or m)]
+
+    def vector(self, names=None) -> Column:
+        """Model inputs (all, or the named ones) as one array<double>."""
+        return F.array(*self.input_columns(names))
 
 
 def imputer_from_bundle(row) -> Imputer:

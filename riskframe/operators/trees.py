@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,19 +153,22 @@ def score_matrix(ens: CompiledEnsemble, x: np.ndarray, explain: bool = True
     feat = np.where(used, ens.step_feat, 0)
     n_slots = ens.slot_feat.shape[1]
     leaf_idx = np.arange(len(ens.leaf_value))[None, :]
-    onehots = []
+    # per slot: leaves grouped by input, so each input's total is one ordered segment sum
+    segments = []
     if explain:
         for k in range(n_slots):
-            oh = np.zeros((len(ens.leaf_value), ens.n_inputs))
-            rows = np.nonzero(ens.slot_feat[:, k] >= 0)[0]
-            oh[rows, ens.slot_feat[rows, k]] = 1.0
-            onehots.append(oh)
+            has = np.nonzero(ens.slot_feat[:, k] >= 0)[0]
+            order = has[np.argsort(ens.slot_feat[has, k], kind="stable")]
+            feats = ens.slot_feat[order, k]
+            starts = np.nonzero(np.r_[True, feats[1:] != feats[:-1]])[0] if len(order) else order
+            segments.append((order, starts, feats[starts] if len(order) else feats))
     for start in range(0, n, ROW_BLOCK):
         xb = x[start:start + ROW_BLOCK]
         go_left = xb[:, feat] <= ens.step_split[None, :, :]          # [b, L, S]
         sat = (go_left == ens.step_left[None, :, :]) | ~used[None, :, :]
         reach = np.all(sat, axis=2)
-        margin[start:start + len(xb)] = ens.bias + reach.astype(np.float64) @ ens.leaf_value
+        # row-wise sums: the result of a row never depends on the other rows of its batch
+        margin[start:start + len(xb)] = ens.bias + np.where(reach, ens.leaf_value, 0.0).sum(axis=1)
         if explain:
             pattern = np.zeros(reach.shape, dtype=np.int64)
             for k in range(n_slots):
@@ -172,8 +176,9 @@ def score_matrix(ens: CompiledEnsemble, x: np.ndarray, explain: bool = True
                 pattern |= ok.astype(np.int64) << k
             vals = ens.table[leaf_idx, pattern]                        # [b, L, K]
             acc = np.zeros((len(xb), ens.n_inputs))
-            for k in range(n_slots):
-                acc += vals[:, :, k] @ onehots[k]
+            for k, (order, starts, feats) in enumerate(segments):
+                if len(order):
+                    acc[:, feats] += np.add.reduceat(vals[:, order, k], starts, axis=1)
             contrib[start:start + len(xb)] = acc
     return margin, contrib
 
@@ -198,15 +203,21 @@ SCORE_FIELDS = [
 ]
 
 
-def score_vectors(df: DataFrame, ensembles: Mapping[str, CompiledEnsemble],
+def share(spark: SparkSession, ensembles: Mapping[str, CompiledEnsemble]) -> Broadcast:
+    """Broadcast compiled ensembles once, for jobs that score many times (e.g. per batch)."""
+    return spark.sparkContext.broadcast(dict(ensembles))
+
+
+def score_vectors(df: DataFrame, ensembles: Mapping[str, CompiledEnsemble] | Broadcast,
                   explain: bool = True) -> DataFrame:
     """Append margin, probability and contributions to rows of (variant, features, ...).
 
     ``features`` must follow the variant's input order. Rows of a variant
-    without an ensemble, or with a NULL vector, get NULL outputs.
+    without an ensemble, or with a NULL vector, get NULL outputs. Pass a
+    ``share``d broadcast to reuse one broadcast across calls.
     """
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(dict(ensembles))
+    shared = ensembles if isinstance(ensembles, Broadcast) else share(spark, ensembles)
     schema = T.StructType(df.schema.fields + SCORE_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,13 @@ class Packaged:
     rows: list
     imputers: list
     ensembles: dict
+    shared: object = None
+
+    def scorer(self, spark: SparkSession):
+        """The compiled ensembles as one broadcast, made on first use."""
+        if self.shared is None:
+            self.shared = trees.share(spark, self.ensembles)
+        return self.shared
 
     @property
     def feature_orders(self) -> dict:

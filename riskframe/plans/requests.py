@@ -86,7 +86,7 @@ def score_prepared(prepared: DataFrame, pk: Packaged) -> DataFrame:
     risk = prepared.filter(F.col("route") == RISK_ROUTE)
     valid = risk.filter("valid").withColumns(scoring.route_columns()) \
         .withColumns(scoring.feature_columns())
-    scored = scoring.score_valid(valid, pk.imputers, pk.ensembles,
+    scored = scoring.score_valid(valid, pk.imputers, pk.scorer(spark),
                                  pk.meta(spark).select("variant", "model_id", "low_lt", "medium_lt"),
                                  pk.feature_orders)
     responses = scoring.risk_responses(scored)
