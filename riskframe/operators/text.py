@@ -144,7 +144,8 @@ def build_index(docs: DataFrame, max_chars: int = P.CHUNK_MAX_CHARS) -> DataFram
 
 def missing_documents(docs: DataFrame) -> DataFrame:
     """Documents listed in the manifest whose processed text is missing."""
-    return docs.filter(F.col("markdown").isNull()).select("doc_id", "title", "path")
+    keep = [c for c in ("doc_id", "title", "path") if c in docs.columns]
+    return docs.filter(F.col("markdown").isNull()).select(*keep)
 
 
 CHUNK_STORE_SCHEMA = ("chunk_id string, doc_id string, doc_title string, year string, "

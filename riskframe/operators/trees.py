@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 MAX_BUNDLE_NODES = 2_000_000
 # Deepest supported path; the pattern tables grow as 2^depth.
 MAX_PATH_FEATURES = 12
-ROW_BLOCK = 256
+ROW_BLOCK = 128
 
 
 @dataclass
@@ -145,15 +145,26 @@ def compile_ensemble(variant: str, feature_order: Sequence[str], bias: float,
 
 def score_matrix(ens: CompiledEnsemble, x: np.ndarray, explain: bool = True
                  ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Margins [n] and, when ``explain``, contributions [n, inputs] for an input matrix."""
+    """Margins [n] and, when ``explain``, contributions [n, inputs] for an input matrix.
+
+    Per block of rows, each path step is one [rows x leaves] comparison; a
+    failed step sets its slot's bit in a per-leaf mask, so a leaf is reached
+    when no bit is set and its pattern of satisfied slots is the complement.
+    Sums run row by row, so a row's result never depends on its batch.
+    """
     n = x.shape[0]
+    n_leaves = len(ens.leaf_value)
+    n_slots = ens.slot_feat.shape[1]
+    n_patterns = 1 << n_slots
     margin = np.empty(n)
     contrib = np.zeros((n, ens.n_inputs)) if explain else None
     used = ens.step_feat >= 0
     feat = np.where(used, ens.step_feat, 0)
-    n_slots = ens.slot_feat.shape[1]
-    leaf_idx = np.arange(len(ens.leaf_value))[None, :]
-    # per slot: leaves grouped by input, so each input's total is one ordered segment sum
+    bits = np.where(used, 1 << np.maximum(ens.step_slot, 0), 0).astype(np.int32)   # [L, S]
+    full = np.zeros(n_leaves, dtype=np.int32)
+    for k in range(n_slots):
+        full |= np.where(ens.slot_feat[:, k] >= 0, 1 << k, 0).astype(np.int32)
+    base = (np.arange(n_leaves) * n_patterns)[None, :]
     segments = []
     if explain:
         for k in range(n_slots):
@@ -161,24 +172,31 @@ def score_matrix(ens: CompiledEnsemble, x: np.ndarray, explain: bool = True
             order = has[np.argsort(ens.slot_feat[has, k], kind="stable")]
             feats = ens.slot_feat[order, k]
             starts = np.nonzero(np.r_[True, feats[1:] != feats[:-1]])[0] if len(order) else order
-            segments.append((order, starts, feats[starts] if len(order) else feats))
+            table_k = np.ascontiguousarray(ens.table[order, :, k]).ravel()
+            seg_base = (np.arange(len(order)) * n_patterns)[None, :]
+            segments.append((order, starts, feats[starts] if len(order) else feats, table_k,
+                             seg_base))
     for start in range(0, n, ROW_BLOCK):
         xb = x[start:start + ROW_BLOCK]
-        go_left = xb[:, feat] <= ens.step_split[None, :, :]          # [b, L, S]
-        sat = (go_left == ens.step_left[None, :, :]) | ~used[None, :, :]
-        reach = np.all(sat, axis=2)
-        # row-wise sums: the result of a row never depends on the other rows of its batch
+        if explain:
+            fail = np.zeros((len(xb), n_leaves), dtype=np.int32)
+            for s in range(ens.step_feat.shape[1]):
+                went_left = xb[:, feat[:, s]] <= ens.step_split[None, :, s]
+                fail |= np.where(went_left != ens.step_left[None, :, s], bits[None, :, s], 0)
+            reach = fail == 0
+        else:
+            reach = np.ones((len(xb), n_leaves), dtype=bool)
+            for s in range(ens.step_feat.shape[1]):
+                went_left = xb[:, feat[:, s]] <= ens.step_split[None, :, s]
+                reach &= (went_left == ens.step_left[None, :, s]) | ~used[None, :, s]
         margin[start:start + len(xb)] = ens.bias + np.where(reach, ens.leaf_value, 0.0).sum(axis=1)
         if explain:
-            pattern = np.zeros(reach.shape, dtype=np.int64)
-            for k in range(n_slots):
-                ok = np.all(sat | (ens.step_slot != k)[None, :, :], axis=2)
-                pattern |= ok.astype(np.int64) << k
-            vals = ens.table[leaf_idx, pattern]                        # [b, L, K]
+            pattern = full[None, :] & ~fail
             acc = np.zeros((len(xb), ens.n_inputs))
-            for k, (order, starts, feats) in enumerate(segments):
+            for order, starts, feats, table_k, seg_base in segments:
                 if len(order):
-                    acc[:, feats] += np.add.reduceat(vals[:, order, k], starts, axis=1)
+                    vals = table_k[seg_base + pattern[:, order]]
+                    acc[:, feats] += np.add.reduceat(vals, starts, axis=1)
             contrib[start:start + len(xb)] = acc
     return margin, contrib
 
