@@ -318,7 +318,9 @@ def bundle_check(bundles: DataFrame, max_levels: int = 64) -> DataFrame:
                         F.when(F.size(kids) > 0, acc["d"] + 1).otherwise(acc["d"]).alias("d"))
 
     start = F.struct(F.array(F.lit(0)).alias("f"), F.lit(0).alias("d"))
-    depth = F.aggregate(F.sequence(F.lit(1), F.lit(max_levels)), start, expand)["d"]
+    # a tree of n nodes is at most n - 1 deep
+    levels = F.sequence(F.lit(1), F.least(F.size("ns"), F.lit(max_levels)))
+    depth = F.aggregate(levels, start, expand)["d"]
     max_depth = per_tree.groupBy("variant").agg(F.max(depth).cast("int").alias("max_depth"))
 
     # structural problems, counted per variant
@@ -355,6 +357,26 @@ def bundle_check(bundles: DataFrame, max_levels: int = 64) -> DataFrame:
     )
 
 
+def check_rows(rows: Sequence) -> dict[str, bool]:
+    """The same structural checks as ``bundle_check``, on bundle rows already collected."""
+    out = {}
+    for r in rows:
+        order = list(r["feature_order"] or [])
+        base, ind = list(r["base_features"] or []), list(r["indicator_features"] or [])
+        names = [m["feature"] for m in (r["medians"] or [])]
+        ok = bool(order) and order == base + ind and all(names.count(f) == 1 for f in base)
+        nodes: dict[int, set] = {}
+        for t in r["trees"] or []:
+            nodes.setdefault(t["tree"], set()).add(t["node"])
+        for t in r["trees"] or []:
+            if t["feature"] is not None:
+                ok = ok and t["feature"] in order
+                ok = ok and t["left_node"] in nodes[t["tree"]] and t["right_node"] in nodes[t["tree"]]
+        ok = ok and all(0 in ids for ids in nodes.values())
+        out[r["variant"]] = ok
+    return out
+
+
 def require_ok(check: DataFrame) -> None:
     """Stop a scoring job when any bundle fails its structural check."""
     bad = [r["variant"] for r in check.filter(~F.col("ok")).select("variant").collect()]

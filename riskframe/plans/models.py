@@ -53,11 +53,17 @@ def bundles_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_packaged(spark: SparkSession, root: str, check: bool = True) -> Packaged:
-    """Check, collect (size-guarded) and compile the packaged bundles."""
+    """Collect (size-guarded), check and compile the packaged bundles.
+
+    The structural checks of ``bundle_check`` run on the collected rows, so a
+    scoring job stops before any row is scored when a bundle is broken.
+    """
     bundles = bundles_table(spark, root)
-    if check:
-        trees.require_ok(trees.bundle_check(bundles))
     rows = trees.load_bundles(spark, bundles)
+    if check:
+        bad = [v for v, ok in trees.check_rows(rows).items() if not ok]
+        if bad:
+            raise ValueError(f"model bundles failed their check: {bad}")
     return Packaged(rows, [preprocess.imputer_from_bundle(r) for r in rows],
                     trees.compile_bundles(rows))
 

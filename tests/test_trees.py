@@ -112,7 +112,15 @@ def test_bundle_check(spark):
         ("no_median", ["waist", "alt"], ["waist", "alt"], [], med[:1], [tuple(r.values()) for r in good]),
     ], schema)
     rows = {r.variant: r for r in trees.bundle_check(df).collect()}
+    assert trees.check_rows(df.collect()) == {v: r.ok for v, r in rows.items()}
     assert rows["good"].ok and rows["good"].max_depth == 2 and rows["good"].n_leaves == 3
     assert rows["good"].n_nodes == 5 and rows["good"].n_trees == 1 and rows["good"].n_inputs == 2
     assert not rows["broken"].ok
     assert not rows["no_median"].ok
+
+
+def test_packaged_bundles_pass_both_checks(spark, sf001):
+    from riskframe.plans.models import bundles_table
+    b = bundles_table(spark, sf001)
+    spark_side = {r.variant: r.ok for r in trees.bundle_check(b).collect()}
+    assert spark_side == trees.check_rows(b.collect()) == {"core": True, "enhanced": True}
