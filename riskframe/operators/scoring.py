@@ -280,11 +280,16 @@ def row_completeness(parsed: DataFrame) -> DataFrame:
 
 
 def rejection_summary(validated: DataFrame) -> DataFrame:
-    """Per (client, field, issue): requests failing that way, and the client's total requests."""
-    errs = validated.select("client_id", "log_id", F.explode("validation_errors").alias("e")) \
+    """Per (client, field, issue): requests failing that way, and the client's total requests.
+
+    Requests are already one row per delivery id and a field has at most one
+    error, so plain counts are distinct counts: each is one partial
+    aggregation, and the busiest clinic is pre-aggregated on every task.
+    """
+    errs = validated.select("client_id", F.explode("validation_errors").alias("e")) \
         .groupBy("client_id", F.col("e.field").alias("field"), F.col("e.issue").alias("issue")) \
-        .agg(F.countDistinct("log_id").cast("long").alias("n_requests"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n_requests"))
     totals = validated.groupBy(F.col("client_id").alias("_c")) \
-        .agg(F.countDistinct("log_id").cast("long").alias("n_clients_requests"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n_clients_requests"))
     return errs.join(totals, errs["client_id"].eqNullSafe(totals["_c"]), "left") \
         .select("client_id", "field", "issue", "n_requests", "n_clients_requests")

@@ -197,11 +197,17 @@ def retrieve_topk(queries: DataFrame, postings: DataFrame, k: int = P.RETRIEVE_K
                   key: str = "log_id") -> DataFrame:
     """(key, rank, chunk_id, score): best k chunks by shared distinct tokens, ties by chunk_id.
 
-    Each distinct token set is scored once: requests share few distinct
-    queries, and common tokens would otherwise multiply the join.
+    A score only depends on the query tokens that occur in some candidate
+    chunk, so each query's tokens are first cut to the postings vocabulary
+    (a semi-join) and queries with the same remaining set are scored once.
+    Requests built from one template share few such sets, which keeps common
+    tokens from multiplying the postings join.
     """
-    q = queries.select(key, F.array_sort(tokens(F.col("query"))).alias("_tok"))
-    q = q.withColumn("_qk", F.array_join("_tok", " "))
+    vocab = postings.select("token").distinct()
+    q_tokens = queries.select(key, F.explode(tokens(F.col("query"))).alias("token")) \
+        .join(vocab, "token", "left_semi")
+    q = q_tokens.groupBy(key).agg(F.array_sort(F.collect_list("token")).alias("_tok")) \
+        .withColumn("_qk", F.array_join("_tok", " "))
     sets = q.select("_qk", "_tok").dropDuplicates(["_qk"])
     hits = sets.select("_qk", F.explode("_tok").alias("token")) \
         .join(postings, "token").groupBy("_qk", "chunk_id") \

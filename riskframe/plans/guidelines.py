@@ -111,7 +111,7 @@ def recommend(spark: SparkSession, root: str, out_dir: str | None = None,
     Answers and rejects are written to separate tables under ``out_dir``.
     """
     chunks = build_index(spark, root)
-    out = recommend_prepared(prepared_requests(spark, root), chunks, advice)
+    out = recommend_prepared(prepared_requests(spark, root, reuse=True), chunks, advice)
     target = out_dir or run_dir(spark, "recommend")
     write_table(out.filter(F.col("status") == "recommended"), target, "answers", csv=False)
     write_table(out.filter(F.col("status") == "rejected"), target, "rejects", csv=False)
@@ -144,7 +144,7 @@ def clinical_brief(spark: SparkSession, root: str) -> DataFrame:
     """One record per risk request: risk, drivers, next steps, citations, warnings."""
     pk = load_packaged(spark, root)
     chunks = text.build_index(guideline_docs(spark, root))
-    return clinical_brief_prepared(prepared_requests(spark, root), pk, chunks)
+    return clinical_brief_prepared(prepared_requests(spark, root, reuse=True), pk, chunks)
 
 
 def brief_text(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def factor_display(spark: SparkSession, root: str) -> DataFrame:
 def risk_query(spark: SparkSession, root: str) -> DataFrame:
     """Retrieval query of each scored risk request, extended with risk and drivers."""
     pk = load_packaged(spark, root)
-    prepared = prepared_requests(spark, root)
+    prepared = prepared_requests(spark, root, reuse=True)
     responses = score_prepared(prepared, pk).filter(F.col("status") == "scored")
     q = _queries(prepared, RISK_ROUTE)
     rounded = F.round(F.col("risk_probability") * F.lit(100.0)) / F.lit(100.0)

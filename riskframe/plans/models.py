@@ -17,7 +17,7 @@ from riskframe.operators import explain, metrics, preprocess, profile, trees
 from riskframe.operators.cohort import labelled_rows
 from riskframe.operators.splits import make_splits
 from riskframe.plans.cohort import feature_table, labelled_table
-from riskframe.session import materialize
+from riskframe.session import materialize, run_dir
 from riskframe.sources.tables import read_table
 
 
@@ -109,21 +109,24 @@ def top_factors(spark: SparkSession, root: str) -> DataFrame:
 def shap_importance(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Mean absolute contribution per model input over all adults, ranked.
 
-    With ``out_dir`` the report is also written as CSV per variant.
+    The report is also written as CSV per variant under ``out_dir`` (a new
+    shared folder by default).
     """
     pk = load_packaged(spark, root)
     imp = explain.shap_importance(_score_adults(spark, root, pk, True), pk.feature_orders)
-    if out_dir:
-        imp = materialize(imp, "shap_importance")
-        for v in pk.feature_orders:
-            imp.filter(F.col("variant") == v).drop("variant").orderBy("rank").coalesce(1) \
-                .write.mode("overwrite").option("header", True).csv(f"{out_dir}/{v}_shap_importance.csv")
+    out_dir = out_dir or run_dir(spark, "shap_importance")
+    imp = materialize(imp, "shap_importance")
+    for v in pk.feature_orders:
+        imp.filter(F.col("variant") == v).drop("variant").orderBy("rank").coalesce(1) \
+            .write.mode("overwrite").option("header", True).csv(f"{out_dir}/{v}_shap_importance.csv")
     return imp
 
 
 def select_top_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve most important inputs per packaged model."""
-    return explain.select_top_features(shap_importance(spark, root))
+    pk = load_packaged(spark, root)
+    imp = explain.shap_importance(_score_adults(spark, root, pk, True), pk.feature_orders)
+    return explain.select_top_features(imp)
 
 
 def risk_band(spark: SparkSession, root: str) -> DataFrame:
@@ -212,17 +215,18 @@ def pick_threshold(spark: SparkSession, root: str) -> DataFrame:
 def metrics_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """All evaluation metrics per packaged model at its tuned threshold.
 
-    With ``out_dir`` each variant's metrics are also written as JSON.
+    Each variant's metrics are also written as JSON under ``out_dir`` (a new
+    shared folder by default).
     """
     s = scored_labelled(spark, root)
     out = metrics.metrics_summary(s, ["variant", "threshold"], F.col("threshold")) \
         .select("variant", "threshold", "auroc", "pr_auc", "precision", "recall", "f1",
                 "brier_score", "tn", "fp", "fn", "tp")
-    if out_dir:
-        out = materialize(out, "metrics_summary")
-        for v in [r["variant"] for r in out.select("variant").collect()]:
-            out.filter(F.col("variant") == v).coalesce(1).write.mode("overwrite") \
-                .json(f"{out_dir}/{v}_metrics.json")
+    out_dir = out_dir or run_dir(spark, "metrics_summary")
+    out = materialize(out, "metrics_summary")
+    for v in [r["variant"] for r in out.select("variant").collect()]:
+        out.filter(F.col("variant") == v).coalesce(1).write.mode("overwrite") \
+            .json(f"{out_dir}/{v}_metrics.json")
     return out
 
 

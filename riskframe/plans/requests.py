@@ -15,7 +15,7 @@ from riskframe.operators import scoring
 from riskframe.plans.models import Packaged, load_packaged
 from riskframe.sources import requests as rq
 from riskframe.sources.tables import read_table, write_table
-from riskframe.session import run_dir
+from riskframe.session import materialize, run_dir
 
 RISK_ROUTE = "/v1/risk"
 RECOMMEND_ROUTE = "/v1/recommendations"
@@ -31,8 +31,14 @@ def prepare(log: DataFrame) -> DataFrame:
     return scoring.with_validation(scoring.convert_units(parsed))
 
 
-def prepared_requests(spark: SparkSession, root: str) -> DataFrame:
-    return prepare(request_log(spark, root))
+def prepared_requests(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """Prepared requests; with ``reuse`` they are written once for a job that reads them often.
+
+    Parsing JSON is the costliest step per request, so a job whose plan
+    branches (responses and rejects, citations and answers) parses once.
+    """
+    out = prepare(request_log(spark, root))
+    return materialize(out, "prepared_requests") if reuse else out
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -58,10 +64,16 @@ def validate_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Valid flag and full error list per request; rejects also written apart with ``out_dir``."""
-    out = scoring.validate_requests(prepared_requests(spark, root))
-    if out_dir:
-        write_table(out.filter(~F.col("valid")), out_dir, "rejected_requests", csv=False)
+    """Valid flag and full error list per request.
+
+    Rejected requests with their errors are written apart under ``out_dir``
+    (a new shared folder by default); the full table is returned.
+    """
+    target = out_dir or run_dir(spark, "validate_requests")
+    write_table(scoring.validate_requests(prepared_requests(spark, root)), target, "validated",
+                csv=False)
+    out = spark.read.parquet(f"{target}/validated.parquet")
+    out.filter(~F.col("valid")).write.parquet(f"{target}/rejected_requests.parquet")
     return out
 
 
@@ -101,7 +113,7 @@ def score_requests(spark: SparkSession, root: str, out_dir: str | None = None) -
     ``out_dir`` (a new shared folder by default); the union is returned.
     """
     pk = load_packaged(spark, root)
-    out = score_prepared(prepared_requests(spark, root), pk)
+    out = score_prepared(prepared_requests(spark, root, reuse=True), pk)
     target = out_dir or run_dir(spark, "score_requests")
     write_table(out.filter(F.col("status") == "scored"), target, "responses", csv=False)
     write_table(out.filter(F.col("status") == "rejected"), target, "rejects", csv=False)
@@ -111,7 +123,7 @@ def score_requests(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """How often each field fails, with which issue, per submitting clinic."""
-    return scoring.rejection_summary(prepared_requests(spark, root))
+    return scoring.rejection_summary(prepared_requests(spark, root, reuse=True))
 
 
 def row_completeness(spark: SparkSession, root: str) -> DataFrame:

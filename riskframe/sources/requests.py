@@ -75,14 +75,18 @@ def parse_bodies(log: DataFrame) -> DataFrame:
     and ``pref_text`` (the model preference as text, whatever its JSON type).
     """
     v = F.try_parse_json(nonfinite_to_null(F.col("body")))
-    base = log.select("log_id", "received_at", "client_id", "route", v.alias("_v"))
-    tags = {"t_root": json_type(F.col("_v"))}
+    base = log.select("log_id", "received_at", "client_id", "route", "body", v.alias("_v"))
+    # a parsed body is an object exactly when its text opens with a brace; this avoids
+    # building the schema text of the whole body
+    opens = F.startswith(F.regexp_replace(F.col("body"), r"^[ \t\n\r]+", ""), F.lit("{"))
+    tags = {"t_root": F.when(F.col("_v").isNull(), F.lit("absent"))
+            .when(opens, F.lit("object")).otherwise(F.lit("other"))}
     for section in ("patient", "labs", "lifestyle", "meta"):
         tags[f"t_{section}"] = json_type(F.variant_get(F.col("_v"), f"$.{section}", "variant"))
     tags["t_request_id"] = json_type(F.variant_get(F.col("_v"), "$.request_id", "variant"))
     for out, section, key in FIELDS:
         tags[f"t_{out}"] = json_type(F.variant_get(F.col("_v"), _path(section, key), "variant"))
-    typed = barrier(base.select("*", *[c.alias(n) for n, c in tags.items()]))
+    typed = barrier(base.select("*", *[c.alias(n) for n, c in tags.items()]).drop("body"))
 
     values = []
     for out, section, key in FIELDS:
