@@ -104,15 +104,13 @@ def impute_apply(features: DataFrame, imputers: Sequence[Imputer], key: str = P.
                  keep: Sequence[str] = ()) -> DataFrame:
     """(variant, key, kept columns..., features array) for every row and every imputer.
 
-    One narrow projection per variant, unioned: no join between rows and models.
+    One narrow pass: each input row yields one row per imputer, so the input
+    plan runs once and rows never meet the models in a join.
     """
-    parts = [features.select(F.lit(imp.variant).alias("variant"), F.col(key), *keep,
-                             imp.vector().alias("features"))
-             for imp in imputers]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_model = F.array(*[F.struct(F.lit(imp.variant).alias("variant"),
+                                   imp.vector().alias("features")) for imp in imputers])
+    return features.select(key, *keep, F.inline(per_model)) \
+        .select("variant", key, *keep, "features")
 
 
 @dataclass(frozen=True)

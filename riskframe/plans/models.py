@@ -81,9 +81,11 @@ def impute_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def _score_adults(spark: SparkSession, root: str, pk: Packaged, explain_rows: bool,
                   labelled: bool = False) -> DataFrame:
-    base = labelled_rows(labelled_table(spark, root)) if labelled else feature_table(spark, root)
-    keep = [F.col(P.LABEL).alias("y")] if labelled else []
-    vecs = preprocess.impute_apply(base, pk.imputers, keep=keep)
+    if labelled:
+        base = labelled_rows(labelled_table(spark, root)).withColumn("y", F.col(P.LABEL))
+    else:
+        base = feature_table(spark, root)
+    vecs = preprocess.impute_apply(base, pk.imputers, keep=["y"] if labelled else [])
     return trees.score_vectors(vecs, pk.ensembles, explain=explain_rows)
 
 
