@@ -39,7 +39,7 @@ def build_index(spark: SparkSession, root: str, store: str | None = None) -> Dat
     docs = guideline_docs(spark, root)
     path = store or run_dir(spark, "chunk_store")
     text.write_chunk_store(text.build_index(docs), path)
-    text.missing_documents(docs).write.mode("overwrite").json(path + "_missing")
+    text.missing_documents(docs).write.json(path + "_missing")
     return text.read_chunk_store(spark, path)
 
 

@@ -120,7 +120,7 @@ def shap_importance(spark: SparkSession, root: str, out_dir: str | None = None)
     imp = materialize(imp, "shap_importance")
     for v in pk.feature_orders:
         imp.filter(F.col("variant") == v).drop("variant").orderBy("rank").coalesce(1) \
-            .write.mode("overwrite").option("header", True).csv(f"{out_dir}/{v}_shap_importance.csv")
+            .write.option("header", True).csv(f"{out_dir}/{v}_shap_importance.csv")
     return imp
 
 
@@ -227,8 +227,7 @@ def metrics_summary(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or run_dir(spark, "metrics_summary")
     out = materialize(out, "metrics_summary")
     for v in [r["variant"] for r in out.select("variant").collect()]:
-        out.filter(F.col("variant") == v).coalesce(1).write.mode("overwrite") \
-            .json(f"{out_dir}/{v}_metrics.json")
+        out.filter(F.col("variant") == v).coalesce(1).write.json(f"{out_dir}/{v}_metrics.json")
     return out
 
 

@@ -51,13 +51,14 @@ def make_splits(spark: SparkSession, root: str, store: str | None = None,
     """Seeded stratified 70/15/15 split of labelled adults, stored and reused.
 
     An existing split at ``store`` is reused and never overwritten unless
-    ``force``; per-split counts and positive rates go to ``<store>_stats``.
+    ``force``; per-split counts and positive rates go to ``stats_out`` (a new shared folder
+    by default).
     """
     labelled = labelled_table(spark, root)
     path = store or run_dir(spark, "splits")
     out = sp.ensure_splits(spark, labelled, path, force=force)
-    sp.split_stats(labelled, out).coalesce(1).write.mode("overwrite").json(
-        stats_out or path + "_stats")
+    sp.split_stats(labelled, out).coalesce(1).write.json(
+        stats_out or run_dir(spark, "split_stats"))
     return out
 
 
@@ -230,7 +231,7 @@ def train_boosted(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     def one(variant: str, feats: Sequence[str]) -> DataFrame:
         fit = fit_boosted(spark, rows, variant, feats, work)
-        spark.createDataFrame(fit.nodes).write.mode("overwrite").parquet(f"{work}/{variant}_trees")
+        spark.createDataFrame(fit.nodes).write.parquet(f"{work}/{variant}_trees")
         return score_boosted(rows.filter(F.col("split") == "test"), fit) \
             .select("variant", P.KEY, F.col("p").alias("probability"))
 
@@ -383,5 +384,5 @@ def compare_models(spark: SparkSession, root: str, out_dir: str | None = None,
         "feature_set string, model string, threshold double, auroc double, pr_auc double, "
         "precision double, recall double, f1 double, brier_score double, tn long, fp long, "
         "fn long, tp long"))
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{work}/comparison.csv")
+    table.coalesce(1).write.option("header", True).csv(f"{work}/comparison.csv")
     return table

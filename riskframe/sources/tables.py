@@ -87,9 +87,3 @@ def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "errorifexis
         ])
         flat.write.mode(mode).option("header", True).csv(base + ".csv")
     return base + ".parquet"
-
-
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """A small report as JSON lines."""
-    df.coalesce(1).write.mode(mode).json(path)
-    return path
