@@ -70,3 +70,54 @@ ORACLE = {
     "feature_ranges": FEATURE_RANGES,
     "duplicate_keys": DUPLICATE_KEYS,
 }
+
+# Request fields: (output column, JSON path, kind).
+_REQUEST_FIELDS = (
+    [(f, f"$.patient.{f}", "s" if f == "sex" else "n")
+     for f in ("age_years", "sex", "bmi_kg_m2", "waist_cm")]
+    + [(f, f"$.labs.{f}", "n") for f in ("alt_u_l", "ast_u_l", "platelets_10e3_per_uL",
+                                        "hdl_mg_dl", "triglycerides_mg_dl",
+                                        "fasting_glucose_mg_dl")]
+    + [(f, f"$.lifestyle.{f}", "n") for f in ("alcohol_drinks_per_day", "sedentary_min_per_day")]
+    + [(f, f"$.meta.{f}", "s") for f in ("fasting_state", "units_version", "model_preference")]
+)
+
+
+def _json_field(name: str, path: str, kind: str) -> str:
+    if kind == "s":
+        return (f"CASE WHEN parse_ok AND json_type(body, '{path}') = 'VARCHAR' "
+                f"THEN json_extract_string(body, '{path}') END AS {name}")
+    x = f"json_extract(body, '{path}')::DOUBLE"
+    return (f"CASE WHEN parse_ok AND json_type(body, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"AND NOT isnan({x}) AND NOT isinf({x}) THEN {x} END AS {name}")
+
+
+# Typed fields of each distinct request (DuckDB's JSON reader accepts bare NaN, as senders write it).
+PARSE_REQUESTS = """
+WITH d AS (
+  SELECT * FROM request_log QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY received_at) = 1),
+j AS (
+  SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS parse_ok
+  FROM d)
+SELECT log_id, received_at::TIMESTAMP AS received_at, client_id, route, parse_ok,
+       CASE WHEN parse_ok AND json_type(body, '$.request_id') = 'VARCHAR'
+            THEN json_extract_string(body, '$.request_id') END AS request_id,
+       """ + ",\n       ".join(_json_field(*f) for f in _REQUEST_FIELDS) + "\nFROM j"
+
+_REQUIRED = ["age_years", "sex", "bmi_kg_m2", "waist_cm", "alt_u_l", "ast_u_l",
+             "platelets_10e3_per_uL", "hdl_mg_dl", "alcohol_drinks_per_day", "sedentary_min_per_day"]
+
+# Share of the twelve inputs filled, missing required inputs, missing enhanced inputs.
+ROW_COMPLETENESS = "WITH p AS (" + PARSE_REQUESTS + """)
+SELECT log_id,
+       round(100.0 * (""" + " + ".join(
+    f"(CASE WHEN {c} IS NULL THEN 0 ELSE 1 END)"
+    for c in _REQUIRED + ["triglycerides_mg_dl", "fasting_glucose_mg_dl"]) + """) / 12.0)::INTEGER
+         AS completeness_pct,
+       list_filter([""" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _REQUIRED) + """],
+                   lambda x: x IS NOT NULL) AS missing_required,
+       (triglycerides_mg_dl IS NULL OR fasting_glucose_mg_dl IS NULL) AS enhanced_missing
+FROM p WHERE parse_ok"""
+
+ORACLE["parse_requests"] = PARSE_REQUESTS
+ORACLE["row_completeness"] = ROW_COMPLETENESS

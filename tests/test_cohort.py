@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from riskframe.plans import cohort, models, profiles
+from riskframe.plans import cohort, models, profiles, requests
 from riskframe.plans.reference_sql import ORACLE
 
 JOBS = {
@@ -14,6 +14,8 @@ JOBS = {
     "missingness_profile": profiles.missingness_profile,
     "feature_ranges": profiles.feature_ranges,
     "duplicate_keys": profiles.duplicate_keys,
+    "parse_requests": requests.parse_requests,
+    "row_completeness": requests.row_completeness,
 }
 TABLES = ["p_demo", "p_bmx", "p_biopro", "p_cbc", "p_hdl", "p_trigly", "p_glu", "p_alq", "p_paq",
           "request_log"]
@@ -29,6 +31,7 @@ def _norm(rows):
 def test_matches_reference_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     expected = con.execute(ORACLE[name]).fetchall()
