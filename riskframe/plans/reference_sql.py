@@ -121,3 +121,134 @@ FROM p WHERE parse_ok"""
 
 ORACLE["parse_requests"] = PARSE_REQUESTS
 ORACLE["row_completeness"] = ROW_COMPLETENESS
+
+# JSON type of a request field as the validators see it (NaN and infinities count as null).
+def _tag(path: str) -> str:
+    x = f"json_extract(body, '{path}')::DOUBLE"
+    t = f"json_type(body, '{path}')"
+    return (f"CASE WHEN NOT parse_ok THEN NULL WHEN {t} IS NULL THEN 'absent' "
+            f"WHEN {t} = 'NULL' THEN 'null' "
+            f"WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
+            f"CASE WHEN isnan({x}) OR isinf({x}) THEN 'null' ELSE 'number' END "
+            f"WHEN {t} = 'VARCHAR' THEN 'string' WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN {t} = 'OBJECT' THEN 'object' ELSE 'array' END")
+
+
+_SECTIONS = ("patient", "labs", "lifestyle")
+_PATHS = {name: path for name, path, _ in _REQUEST_FIELDS}
+_REQUIRED_PATHS = [_PATHS[c] for c in _REQUIRED]
+_RANGES = [("age_years", 18, 90), ("bmi_kg_m2", 10, 80), ("waist_cm", 40, 200),
+           ("alt_u_l", 1, 1000), ("ast_u_l", 1, 1000), ("platelets_10e3_per_uL", 50, 1000),
+           ("hdl_mg_dl", 5, 200), ("alcohol_drinks_per_day", 0, 20),
+           ("sedentary_min_per_day", 0, 1440), ("triglycerides_mg_dl", 10, 3000),
+           ("fasting_glucose_mg_dl", 40, 600)]
+
+_CONVERTED = "WITH p AS (" + PARSE_REQUESTS.replace(
+    "SELECT log_id, received_at::TIMESTAMP", "SELECT body, log_id, received_at::TIMESTAMP") + """),
+c AS (
+  SELECT p.* REPLACE (
+      CASE WHEN units_version = 'imperial' AND waist_cm IS NOT NULL THEN waist_cm * 2.54
+           ELSE waist_cm END AS waist_cm,
+      CASE WHEN units_version = 'si' AND hdl_mg_dl IS NOT NULL THEN hdl_mg_dl * 38.67
+           ELSE hdl_mg_dl END AS hdl_mg_dl,
+      CASE WHEN units_version = 'si' AND fasting_glucose_mg_dl IS NOT NULL
+           THEN fasting_glucose_mg_dl * 18.0182 ELSE fasting_glucose_mg_dl END AS fasting_glucose_mg_dl,
+      CASE WHEN units_version = 'si' AND triglycerides_mg_dl IS NOT NULL
+           THEN triglycerides_mg_dl * 88.57 ELSE triglycerides_mg_dl END AS triglycerides_mg_dl),
+    list_filter([
+      CASE WHEN units_version = 'imperial' AND waist_cm IS NOT NULL
+           THEN 'Converted waist_cm from inches to cm (units_version=imperial).' END,
+      CASE WHEN units_version = 'si' AND hdl_mg_dl IS NOT NULL
+           THEN 'Converted hdl_mg_dl from mmol/L to mg/dL (units_version=si).' END,
+      CASE WHEN units_version = 'si' AND fasting_glucose_mg_dl IS NOT NULL
+           THEN 'Converted fasting_glucose_mg_dl from mmol/L to mg/dL (units_version=si).' END,
+      CASE WHEN units_version = 'si' AND triglycerides_mg_dl IS NOT NULL
+           THEN 'Converted triglycerides_mg_dl from mmol/L to mg/dL (units_version=si).' END,
+      CASE WHEN units_version IS NOT NULL AND units_version NOT IN ('v1', 'imperial', 'si')
+           THEN 'Unknown units_version; assuming canonical v1.' END], lambda x: x IS NOT NULL)
+      AS unit_warnings,
+    """ + ",\n    ".join(
+    [f"{_tag('$.' + s)} AS t_{s}" for s in _SECTIONS]
+    + [f"{_tag(path)} AS t_{name}" for name, path, _ in _REQUEST_FIELDS]) + """
+  FROM p)
+"""
+
+# Values in canonical units and one warning per conversion, for JSON-object bodies.
+CONVERT_UNITS = _CONVERTED + """
+SELECT log_id, units_version, waist_cm, hdl_mg_dl, fasting_glucose_mg_dl, triglycerides_mg_dl,
+       unit_warnings
+FROM c WHERE parse_ok"""
+
+
+def _err(field: str, issue: str, allowed: str = "NULL", received: str = "NULL") -> str:
+    return (f"struct_pack(field := '{field}', issue := '{issue}', "
+            f"allowed := {allowed}::VARCHAR, received := {received}::DOUBLE)")
+
+
+def _field_error(name: str, optional: bool) -> str:
+    path = _PATHS[name][2:]
+    t = f"t_{name}"
+    if optional:
+        type_err = f"CASE WHEN {t} NOT IN ('absent', 'null', 'number') THEN {_err(path, 'invalid_type')} END"
+    elif name == "sex":
+        type_err = (f"CASE WHEN {t} IN ('absent', 'null') THEN {_err(path, 'required')} "
+                    f"WHEN {t} <> 'string' THEN {_err(path, 'invalid_type')} "
+                    f"WHEN sex NOT IN ('male', 'female', 'other', 'unknown') "
+                    f"THEN {_err(path, 'invalid')} END")
+    else:
+        type_err = (f"CASE WHEN {t} IN ('absent', 'null') THEN {_err(path, 'required')} "
+                    f"WHEN {t} <> 'number' THEN {_err(path, 'invalid_type')} END")
+    rng = [r for r in _RANGES if r[0] == name]
+    if not rng:
+        return type_err
+    _, lo, hi = rng[0]
+    range_err = (f"CASE WHEN {name} IS NOT NULL AND ({name} < {lo} OR {name} > {hi}) "
+                 f"THEN {_err(path, 'out_of_range', repr(f'{lo}-{hi}'), name)} END")
+    return f"coalesce({type_err}, {range_err})"
+
+
+_OPTIONAL_ERRORS = [_field_error(n, True) for n in ("triglycerides_mg_dl", "fasting_glucose_mg_dl")]
+_SECTION_ERROR = "CASE " + " ".join(
+    f"WHEN t_{s} <> 'object' THEN {_err(s, 'required')}" for s in _SECTIONS) + " END"
+_VALIDATED = _CONVERTED + """, v AS (
+SELECT c.*, CASE
+  WHEN NOT parse_ok THEN [""" + _err("body", "invalid_json") + """]
+  WHEN (""" + _SECTION_ERROR + """) IS NOT NULL
+    THEN list_filter([""" + ", ".join([_SECTION_ERROR] + _OPTIONAL_ERRORS) + """], lambda x: x IS NOT NULL)
+  ELSE list_filter([""" + ", ".join([_field_error(n, False) for n in _REQUIRED] + _OPTIONAL_ERRORS) + """],
+                   lambda x: x IS NOT NULL) END AS validation_errors
+FROM c)
+"""
+
+# Valid flag and the merged error list of every request.
+VALIDATE_REQUESTS = _VALIDATED + """
+SELECT log_id, len(validation_errors) = 0 AS valid,
+       CASE WHEN len(validation_errors) > 0 THEN 'validation_error' END AS error,
+       CASE WHEN len(validation_errors) > 0
+            THEN 'One or more fields are missing or out of allowed range.' END AS message,
+       validation_errors
+FROM v"""
+
+# Model variant and routing warnings of valid requests.
+ROUTE_VARIANT = _VALIDATED + """, r AS (
+SELECT log_id, triglycerides_mg_dl AS tg, fasting_glucose_mg_dl AS glu,
+       CASE WHEN t_model_preference IN ('absent', 'null') THEN NULL
+            ELSE json_extract_string(body, '$.meta.model_preference') END AS pref
+FROM v WHERE len(validation_errors) = 0)
+SELECT log_id,
+  CASE WHEN pref = 'core' THEN 'core' WHEN pref = 'enhanced' THEN 'enhanced'
+       WHEN tg IS NOT NULL AND glu IS NOT NULL THEN 'enhanced' ELSE 'core' END AS variant,
+  CASE WHEN pref = 'core' THEN []::VARCHAR[]
+       WHEN pref = 'enhanced' THEN list_filter([
+         CASE WHEN tg IS NULL THEN 'Enhanced requested but triglycerides missing; imputing triglycerides.' END,
+         CASE WHEN glu IS NULL THEN 'Enhanced requested but fasting_glucose missing; imputing fasting_glucose.' END],
+         lambda x: x IS NOT NULL)
+       ELSE list_filter([
+         CASE WHEN pref IS NOT NULL AND pref <> 'auto' THEN 'Unknown model_preference; defaulting to auto.' END,
+         CASE WHEN tg IS NULL OR glu IS NULL THEN 'Enhanced fields missing; falling back to core model.' END],
+         lambda x: x IS NOT NULL) END AS route_warnings
+FROM r"""
+
+ORACLE["convert_units"] = CONVERT_UNITS
+ORACLE["validate_requests"] = VALIDATE_REQUESTS
+ORACLE["route_variant"] = ROUTE_VARIANT

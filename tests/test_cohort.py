@@ -16,13 +16,26 @@ JOBS = {
     "duplicate_keys": profiles.duplicate_keys,
     "parse_requests": requests.parse_requests,
     "row_completeness": requests.row_completeness,
+    "convert_units": requests.convert_units,
+    "validate_requests": requests.validate_requests,
+    "route_variant": requests.route_variant,
 }
 TABLES = ["p_demo", "p_bmx", "p_biopro", "p_cbc", "p_hdl", "p_trigly", "p_glu", "p_alq", "p_paq",
           "request_log"]
 
 
+def _plain(x):
+    if isinstance(x, float):
+        return round(x, 9)
+    if isinstance(x, dict):
+        return tuple(_plain(v) for v in x.values())
+    if isinstance(x, (list, tuple)):
+        return tuple(_plain(v) for v in x)
+    return x
+
+
 def _norm(rows):
-    out = [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows]
+    out = [tuple(_plain(x) for x in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
