@@ -252,3 +252,29 @@ FROM r"""
 ORACLE["convert_units"] = CONVERT_UNITS
 ORACLE["validate_requests"] = VALIDATE_REQUESTS
 ORACLE["route_variant"] = ROUTE_VARIANT
+
+_VALID = _VALIDATED + ", ok AS (SELECT * FROM v WHERE len(validation_errors) = 0)\n"
+
+# Base model features of each valid request in canonical units.
+MAP_FEATURES = _VALID + """
+SELECT log_id, age_years,
+       CASE WHEN sex = 'male' THEN 1.0 WHEN sex = 'female' THEN 2.0 END AS sex_code,
+       bmi_kg_m2 AS bmi, waist_cm, alt_u_l, ast_u_l, platelets_10e3_per_uL AS platelets_1000cells_ul,
+       hdl_mg_dl, alcohol_drinks_per_day, sedentary_min_per_day, fasting_glucose_mg_dl,
+       triglycerides_mg_dl,
+       CASE WHEN sex IN ('other', 'unknown') THEN 'Sex is other/unknown; imputing sex_code.' END
+         AS sex_warning
+FROM ok"""
+
+# Retrieval query text of each valid recommendation request (plain shortest decimals).
+BUILD_QUERY = _VALID + """
+SELECT log_id,
+       concat_ws(' ', 'bmi:' || bmi_kg_m2::VARCHAR, 'waist:' || waist_cm::VARCHAR,
+                 'alt:' || alt_u_l::VARCHAR, 'ast:' || ast_u_l::VARCHAR,
+                 CASE WHEN triglycerides_mg_dl IS NOT NULL THEN 'triglycerides' END,
+                 CASE WHEN fasting_glucose_mg_dl IS NOT NULL THEN 'fasting_glucose' END,
+                 CASE WHEN alcohol_drinks_per_day IS NOT NULL THEN 'alcohol' END) AS query
+FROM ok WHERE route = '/v1/recommendations'"""
+
+ORACLE["map_features"] = MAP_FEATURES
+ORACLE["build_query"] = BUILD_QUERY

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from riskframe.plans import cohort, models, profiles, requests
+from riskframe.plans import cohort, guidelines, models, profiles, requests
 from riskframe.plans.reference_sql import ORACLE
 
 JOBS = {
@@ -19,6 +19,8 @@ JOBS = {
     "convert_units": requests.convert_units,
     "validate_requests": requests.validate_requests,
     "route_variant": requests.route_variant,
+    "map_features": requests.map_features,
+    "build_query": guidelines.build_query,
 }
 TABLES = ["p_demo", "p_bmx", "p_biopro", "p_cbc", "p_hdl", "p_trigly", "p_glu", "p_alq", "p_paq",
           "request_log"]
