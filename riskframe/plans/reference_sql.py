@@ -278,3 +278,55 @@ FROM ok WHERE route = '/v1/recommendations'"""
 
 ORACLE["map_features"] = MAP_FEATURES
 ORACLE["build_query"] = BUILD_QUERY
+
+# Exact split quotas from the class counts of labelled rows (largest remainder, ties to label 1).
+_QUOTAS = _LABELLED_CTE + """, k AS (
+  SELECT count(*) FILTER (WHERE masld_usfli_label = 1)::BIGINT AS p,
+         count(*) FILTER (WHERE masld_usfli_label = 0)::BIGINT AS q
+  FROM labelled WHERE masld_usfli_label IS NOT NULL),
+a AS (SELECT p, q, p + q AS n, (3 * (p + q) + 9) // 10 AS held FROM k),
+b AS (SELECT *, n - held AS kept, (p * (n - held)) // nullif(n, 0) AS p0, (q * (n - held)) // nullif(n, 0) AS q0,
+             (p * (n - held)) % nullif(n, 0) AS pr, (q * (n - held)) % nullif(n, 0) AS qr FROM a),
+t AS (SELECT *, coalesce(p0, 0) + CASE WHEN kept - coalesce(p0, 0) - coalesce(q0, 0) > 0 AND pr >= qr THEN 1 ELSE 0 END AS p_train,
+             coalesce(q0, 0) + CASE WHEN kept - coalesce(p0, 0) - coalesce(q0, 0) > 0 AND pr < qr THEN 1 ELSE 0 END AS q_train
+      FROM b),
+h AS (SELECT *, p - p_train AS ph, q - q_train AS qh, held - (held + 1) // 2 AS val_size FROM t),
+v AS (SELECT *, (ph * val_size) // nullif(held, 0) AS pv0, (qh * val_size) // nullif(held, 0) AS qv0,
+             (ph * val_size) % nullif(held, 0) AS pvr, (qh * val_size) % nullif(held, 0) AS qvr FROM h),
+s AS (SELECT *, coalesce(pv0, 0) + CASE WHEN val_size - coalesce(pv0, 0) - coalesce(qv0, 0) > 0 AND pvr >= qvr THEN 1 ELSE 0 END AS p_val,
+             coalesce(qv0, 0) + CASE WHEN val_size - coalesce(pv0, 0) - coalesce(qv0, 0) > 0 AND pvr < qvr THEN 1 ELSE 0 END AS q_val
+      FROM v)
+"""
+
+# Training-split class counts and weights.
+CLASS_WEIGHTS = _QUOTAS + """
+SELECT q_train AS negatives, p_train AS positives,
+       CASE WHEN p_train > 0 THEN q_train / p_train ELSE 1.0 END::DOUBLE AS pos_weight,
+       ((q_train + p_train) / (2.0 * nullif(q_train, 0)))::DOUBLE AS weight_0,
+       ((q_train + p_train) / (2.0 * nullif(p_train, 0)))::DOUBLE AS weight_1
+FROM s"""
+
+# Rows, positives and positive rate per split and overall.
+SPLIT_STATS = _QUOTAS + """, r AS (
+  SELECT 'train' AS split, p_train + q_train AS n_rows, p_train AS n_positive FROM s
+  UNION ALL SELECT 'val', p_val + q_val, p_val FROM s
+  UNION ALL SELECT 'test', (ph - p_val) + (qh - q_val), ph - p_val FROM s
+  UNION ALL SELECT 'all', n, p FROM s)
+SELECT split, n_rows::BIGINT AS n_rows, n_positive::BIGINT AS n_positive,
+       coalesce(n_positive / nullif(n_rows, 0), 0.0)::DOUBLE AS positive_rate
+FROM r"""
+
+# Counts, positive rate, missingness and feature ranges as one long report.
+DATA_OVERVIEW = (
+    "WITH s AS (" + LABEL_SUMMARY + "), m AS (" + MISSINGNESS_PROFILE + "), f AS ("
+    + FEATURE_RANGES + """)
+SELECT 'counts' AS section, 'total_rows' AS name, total_rows::DOUBLE AS value FROM s
+UNION ALL SELECT 'counts', 'labeled_rows', labeled_rows::DOUBLE FROM s
+UNION ALL SELECT 'counts', 'positive_rate', positive_rate FROM s
+UNION ALL SELECT 'missing_pct', column_name, missing_pct FROM m
+UNION ALL SELECT 'min_' || feature_set, feature, min_value FROM f
+UNION ALL SELECT 'max_' || feature_set, feature, max_value FROM f""")
+
+ORACLE["class_weights"] = CLASS_WEIGHTS
+ORACLE["split_stats"] = SPLIT_STATS
+ORACLE["data_overview"] = DATA_OVERVIEW

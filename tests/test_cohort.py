@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from riskframe.plans import cohort, guidelines, models, profiles, requests
+from riskframe.plans import cohort, guidelines, models, profiles, requests, training
 from riskframe.plans.reference_sql import ORACLE
 
 JOBS = {
@@ -21,6 +21,9 @@ JOBS = {
     "route_variant": requests.route_variant,
     "map_features": requests.map_features,
     "build_query": guidelines.build_query,
+    "class_weights": training.class_weights,
+    "split_stats": training.split_stats,
+    "data_overview": profiles.data_overview,
 }
 TABLES = ["p_demo", "p_bmx", "p_biopro", "p_cbc", "p_hdl", "p_trigly", "p_glu", "p_alq", "p_paq",
           "request_log"]
