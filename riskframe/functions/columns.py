@@ -95,11 +95,6 @@ def plain_double(c: Column | str) -> Column:
         .when(F.contains(s, F.lit("E")), expanded).otherwise(s)
 
 
-def round_half_up(c: Column | str, scale: int = 0) -> Column:
-    """Round half away from zero on the decimal value of the double."""
-    return F.round(col(c), scale)
-
-
 def barrier(df: DataFrame) -> DataFrame:
     """Compute every column of ``df`` once and expose the values as new columns.
 

@@ -1,0 +1 @@
+"""DataFrame operators: cohort, profiles, splits, preprocessing, trees, metrics, scoring, text, training."""

@@ -131,7 +131,3 @@ def fit_scaler(imputed: DataFrame, variant: str, features: Sequence[str]) -> Sca
         m, s = row[f]["m"], row[f]["s"]
         stats.append((f, float(m), float(s) if s else 1.0))
     return Scaler(variant, tuple(stats))
-
-
-def imputers_by_variant(imputers: Mapping[str, Imputer]) -> list[Imputer]:
-    return [imputers[v] for v in sorted(imputers)]

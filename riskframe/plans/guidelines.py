@@ -119,11 +119,6 @@ def recommend(spark: SparkSession, root: str, out_dir: str | None = None,
         .select(*RECOMMEND_COLUMNS)
 
 
-BRIEF_COLUMNS = ["log_id", "request_id", "status", "model_used", "risk_probability",
-                 "risk_label", "top_factors", "guideline_next_steps", "citations", "warnings",
-                 "validation_errors"]
-
-
 def clinical_brief_prepared(prepared: DataFrame, pk, chunks: DataFrame,
                             advice: str = P.ADVICE_TEMPLATE) -> DataFrame:
     responses = score_prepared(prepared, pk)

@@ -1,0 +1 @@
+"""Table scans and sinks, request parsing and survey transport-file ingestion."""
