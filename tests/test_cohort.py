@@ -29,6 +29,10 @@ TABLES = ["p_demo", "p_bmx", "p_biopro", "p_cbc", "p_hdl", "p_trigly", "p_glu",
           "request_log"]
 
 
+def test_every_reference_statement_has_a_job():
+    assert set(JOBS) == set(ORACLE)
+
+
 def _plain(x):
     if isinstance(x, float):
         return round(x, 9)
