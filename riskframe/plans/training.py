@@ -365,19 +365,28 @@ def compare_models(spark: SparkSession, root: str, out_dir: str | None = None,
     rows = modelling_rows(spark, root)
     work = out_dir or run_dir(spark, "compare")
 
-    def one(variant: str, feats: Sequence[str]):
+    def baselines(variant: str, feats: Sequence[str]) -> list:
         res = []
         for name, fn in (("logistic", fit_predict_logistic), ("forest", fit_predict_forest)):
             pred = materialize(fn(rows, variant, feats), f"{name}_{variant}")
             m = metrics.metrics_summary(pred, ["variant"], F.lit(P.BASELINE_THRESHOLD)).collect()[0]
             res.append((variant, name, P.BASELINE_THRESHOLD, *[m[k] for k in METRIC_COLUMNS]))
+        return res
+
+    def boosted(variant: str, feats: Sequence[str]) -> list:
         fit, thr, m = _boosted_row(spark, rows, variant, feats, work)
-        res.append((variant, "boosted", thr, *[m[k] for k in METRIC_COLUMNS]))
         top = [r["feature"] for r in explain.select_top_features(_importance(rows, fit), n_top)
                .orderBy("rank").collect()]
         _, thr2, m2 = _boosted_row(spark, rows, variant, feats, work, inputs=top)
-        res.append((variant, "boosted_top", thr2, *[m2[k] for k in METRIC_COLUMNS]))
-        return res
+        return [(variant, "boosted", thr, *[m[k] for k in METRIC_COLUMNS]),
+                (variant, "boosted_top", thr2, *[m2[k] for k in METRIC_COLUMNS])]
+
+    def one(variant: str, feats: Sequence[str]):
+        # the baselines do not wait for the boosted chain
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            base = pool.submit(baselines, variant, feats)
+            chain = pool.submit(boosted, variant, feats)
+            return base.result() + chain.result()
 
     out = [r for rs in per_variant(one) for r in rs]
     table = spark.createDataFrame(out, (
