@@ -9,7 +9,6 @@ What finds no gap moves on with all gaps to a second, smaller set of shards.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,16 +28,18 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 #: Pieces and gaps that one shard holds on average.
 SHARD = 200_000
-#: Words whose ids a task remembers at most; it forgets all and goes on beyond that.
-REMEMBERED = 400_000
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words whose ids a task remembers, about; it forgets all and goes on beyond that.
+REMEMBERED = 200_000
+#: ASCII marks that often follow a word.
+MARKS = b".,;:!?*#$%&|"
 
 
 class WordIds(dict):
     """Numbers words as they come and keeps each word's token ids.
 
-    Words of printable ASCII go straight to the tokenizer's model, split as its
-    rules split them; all others go through the whole tokenizer.
+    A word that ends in a letter, with or without marks behind it, is cut as the
+    tokenizer's rules cut it, and each part goes to its model once. Other words,
+    and any that may hold a special token, go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -47,11 +48,13 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.parts: dict[str, list[int]] = {}
+        self.wholes: dict[str, list[int]] = {}
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.parts.clear()
+        self.wholes.clear()
         self.pending: list[bytes] = []
         self.ids, self.ends = array("I"), array("q", [0])
 
@@ -65,18 +68,26 @@ class WordIds(dict):
             ids = self.parts[text] = [t.id for t in self.tokenizer.model.tokenize(text)]
         return ids
 
+    def whole(self, text: str) -> list[int]:
+        if text.isascii() and text.isalpha():
+            return self.part(text.lower())
+        if (ids := self.wholes.get(text)) is None:
+            clean = self.tokenizer.normalizer.normalize_str(text)
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)
+            ids = self.wholes[text] = [i for part, _ in split for i in self.part(part)]
+        return ids
+
     def learn(self) -> None:
         """Find the ids of words seen since the last call."""
-        words = [w.decode("utf-8", "replace") for w in self.pending]
-        plain = [w.isascii() and w.isprintable() and "<|" not in w for w in words]
-        rest = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p],
-                                                     add_special_tokens=False))
-        for word, is_plain in zip(words, plain):
-            if is_plain:
-                for text in ASCII_PARTS.findall(word.lower()):
-                    self.ids.extend(self.part(text))
+        for word in self.pending:
+            body = word.rstrip(MARKS)
+            text = body.decode("utf-8", "replace")
+            if text and text[-1].isalpha() and b"<|" not in word:
+                self.ids.extend(self.whole(text))  # letters and the marks behind them never share a token
+                if len(body) < len(word):
+                    self.ids.extend(self.part(word[len(body):].decode()))
             else:
-                self.ids.extend(next(rest).ids)
+                self.ids.extend(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
             self.ends.append(len(self.ids))
         self.pending = []
 

@@ -25,7 +25,7 @@ CORE = 3
 BUCKET = 1 << 20
 #: Packed bytes that a task holds before it sends them on, and strings that it compares with.
 HELD, COMPARED = 48 << 20, 100_000
-PACKED = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("start", pa.int32()),
+PACKED = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int32()),
                     ("windows", pa.int32()), ("words", pa.binary())])
 NO_ID = (1 << 63) - 1
 
@@ -46,7 +46,7 @@ def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFram
     without its words, so a passage that many documents share stays small.
     """
     def pack(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for bucket, rows in held.items():
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, PACKED, options=options) as out:
@@ -129,11 +129,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, core: int = CORE, text
     without an id counts as the last.
     """
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
+                        F.hash(text).alias("mark"), F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     packed = pack_runs(keyed, size // BUCKET + 1, window, core)
     places = packed.groupBy("bucket").applyInArrow(
-        lambda rows: repeated_windows(rows, window), "doc long, mark long, start int, stop int")
+        lambda rows: repeated_windows(rows, window), "doc long, mark int, start int, stop int")
     stretches = places.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
