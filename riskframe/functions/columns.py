@@ -26,7 +26,7 @@ def strip_ws(c: Column | str) -> Column:
 def split_lines(c: Column | str) -> Column:
     """Split text into lines as str.splitlines(): no trailing empty line, [] for ''."""
     text = col(c)
-    body = F.regexp_replace(text, f"(?:{LINE_BREAK})$", "")
+    body = F.regexp_replace(text, rf"(?:{LINE_BREAK})\z", "")
     return F.when(text.isNull(), F.lit(None)).when(text == "", F.array().cast("array<string>")) \
         .otherwise(F.split(body, LINE_BREAK, -1))
 

@@ -98,6 +98,18 @@ def dataset_fingerprint(labelled: DataFrame,
     )
 
 
+def training_data_hash(labelled: DataFrame, columns: Sequence[str] = P.FINGERPRINT_COLUMNS,
+                       label: str = P.LABEL) -> DataFrame:
+    """Content hash of all labelled rows, whatever their order: row hashes added modulo 2**48."""
+    rows = labelled.filter(F.col(label).isNotNull())
+    line = F.concat(F.concat_ws(",", *[_csv_field(rows, c) for c in columns]), F.lit("\n"))
+    value = F.conv(F.substring(F.sha2(line, 256), 1, 12), 16, 10).cast("decimal(38,0)")
+    total = F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")) % F.lit(1 << 48)
+    return rows.select(value.alias("value")).agg(
+        F.lpad(F.lower(F.hex(total.cast("long"))), 12, "0").alias("fingerprint"),
+        F.count(F.lit(1)).alias("rows_hashed"))
+
+
 def data_overview(labelled: DataFrame,
                   feature_sets: Mapping[str, Sequence[str]] = P.FEATURE_SETS,
                   label: str = P.LABEL) -> DataFrame:

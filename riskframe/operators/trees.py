@@ -288,7 +288,7 @@ def tree_rows(bundles: DataFrame) -> DataFrame:
     return bundles.select("variant", F.inline("trees"))
 
 
-def bundle_check(bundles: DataFrame, max_levels: int = 64) -> DataFrame:
+def bundle_check(bundles: DataFrame) -> DataFrame:
     """Structural checks of packaged bundles, one row per variant.
 
     Depth is a breadth-first walk inside each tree's node list (a tree is a
@@ -319,7 +319,7 @@ def bundle_check(bundles: DataFrame, max_levels: int = 64) -> DataFrame:
 
     start = F.struct(F.array(F.lit(0)).alias("f"), F.lit(0).alias("d"))
     # a tree of n nodes is at most n - 1 deep
-    levels = F.sequence(F.lit(1), F.least(F.size("ns"), F.lit(max_levels)))
+    levels = F.sequence(F.lit(1), F.size("ns"))
     depth = F.aggregate(levels, start, expand)["d"]
     max_depth = per_tree.groupBy("variant").agg(F.max(depth).cast("int").alias("max_depth"))
 

@@ -54,11 +54,11 @@ def usfli_labels(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def build_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Attach score and label to the feature table, written out.
-
-    The label summary of the written table is available from ``label_summary``.
-    """
-    return _written(spark, labelled_table(spark, root), "features_labeled", out_dir)
+    """Attach score and label to the feature table, written out with a report of its counts."""
+    out = out_dir or run_dir(spark, "features_labeled")
+    stored = _written(spark, labelled_table(spark, root), "features_labeled", out)
+    cohort.label_summary(stored).write.json(f"{out}/label_summary.json")
+    return stored
 
 
 def label_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -244,3 +244,8 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """Short content hash of the labelled rows, as recorded on model cards."""
     return profile.dataset_fingerprint(labelled_table(spark, root))
+
+
+def training_data_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Content hash of the whole labelled table, recorded on model cards."""
+    return profile.training_data_hash(labelled_table(spark, root))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskframe import presets as P
 from riskframe.operators import explain, metrics, preprocess, splits as sp, trees, training
 from riskframe.operators.cohort import labelled_rows
-from riskframe.operators.profile import dataset_fingerprint
+from riskframe.operators.profile import training_data_hash
 from riskframe.plans.cohort import labelled_table
 from riskframe.session import materialize, run_dir
 
@@ -42,8 +42,8 @@ def per_variant(work: Callable[[str, Sequence[str]], object],
 
 
 def _partitions(spark: SparkSession, n_rows: int) -> int:
-    cap = spark.sparkContext.defaultParallelism
-    return max(1, min(cap, math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION)))
+    """From the row count alone, so that fitted trees don't depend on the cluster."""
+    return max(1, math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION))
 
 
 def make_splits(spark: SparkSession, root: str, store: str | None = None,
@@ -260,10 +260,9 @@ METRIC_COLUMNS = ["auroc", "pr_auc", "precision", "recall", "f1", "brier_score",
 
 
 def _importance(rows: DataFrame, fit: FittedBoosted) -> DataFrame:
-    """Mean absolute contribution per input over a seeded sample of train and val rows."""
+    """Mean absolute contribution per input over all train and val rows."""
     pool = rows.filter(F.col("split").isin("train", "val"))
-    sample = sp.seeded_sample(pool)
-    scored = score_boosted(pool.join(sample, P.KEY, "left_semi"), fit, explain_rows=True)
+    scored = score_boosted(pool, fit, explain_rows=True)
     return explain.shap_importance(scored, {fit.variant: list(fit.inputs)})
 
 
@@ -279,7 +278,7 @@ def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None
     splits = sp.ensure_splits(spark, labelled, f"{out}/splits")
     rows = modelling_rows(spark, root, splits)
     sp.split_stats(labelled, splits).coalesce(1).write.json(f"{out}/split_stats.json")
-    fingerprint = dataset_fingerprint(labelled).collect()[0]["fingerprint"]
+    fingerprint = training_data_hash(labelled).collect()[0]["fingerprint"]
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = labelled.count()
 

@@ -2,7 +2,7 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``. A session without
-that setting (a laptop or a test) gets a fresh scratch folder of its own.
+that setting gets a fresh scratch folder on a local master, and an error on a cluster.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="riskframe-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)

@@ -1 +1 @@
-"""Table scans and sinks, request parsing and survey transport-file ingestion."""
+"""Table scans and sinks and request parsing."""

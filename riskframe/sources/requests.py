@@ -74,8 +74,14 @@ def parse_bodies(log: DataFrame) -> DataFrame:
     every request field as DOUBLE or STRING (NULL unless the JSON type fits)
     and ``pref_text`` (the model preference as text, whatever its JSON type).
     """
-    v = F.try_parse_json(nonfinite_to_null(F.col("body")))
-    base = log.select("log_id", "received_at", "client_id", "route", "body", v.alias("_v"))
+    # the parser ignores what follows a value; inside brackets, such text is an error
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), nonfinite_to_null(F.col("body")), F.lit("]")))
+    alone = F.variant_get(F.col("_l"), "$[1]", "variant").isNull() \
+        & F.endswith(F.regexp_replace(F.col("body"), r"[ \t\n\r]+\z", ""), F.lit("}"))
+    base = log.select("log_id", "received_at", "client_id", "route", "body", listed.alias("_l")).select(
+        "log_id", "received_at", "client_id", "route", "body",
+        F.when(alone, F.variant_get(F.col("_l"), "$[0]", "variant")).alias("_v"))
     # a parsed body is an object exactly when its text opens with a brace; this avoids
     # building the schema text of the whole body
     opens = F.startswith(F.regexp_replace(F.col("body"), r"^[ \t\n\r]+", ""), F.lit("{"))

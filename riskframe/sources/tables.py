@@ -65,13 +65,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return nulls_for_nan(load_table(spark, table_path(root, name)))
 
 
+def text_to_numbers(df: DataFrame) -> DataFrame:
+    """Read text columns as DOUBLE; text that is no number becomes NULL."""
+    return df.select([F.col(f.name).try_cast("double").alias(f.name)
+                      if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
 def read_modules(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Survey modules by name; a missing module is an error naming every missing one."""
     names = list(names)
     missing = [n for n in names if not path_exists(spark, table_path(root, n))]
     if missing:
         raise FileNotFoundError(f"missing survey modules under {root}: {', '.join(missing)}")
-    return {n: read_table(spark, root, n) for n in names}
+    return {n: text_to_numbers(read_table(spark, root, n)) for n in names}
 
 
 def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "errorifexists",
@@ -80,10 +86,11 @@ def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "errorifexis
     base = f"{out_dir.rstrip('/')}/{name}"
     df.write.mode(mode).parquet(base + ".parquet")
     if csv:
-        flat = df.select([
+        stored = df.sparkSession.read.parquet(base + ".parquet")  # the plan itself runs once
+        flat = stored.select([
             F.to_json(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
-            for f in df.schema.fields
+            for f in stored.schema.fields
         ])
         flat.write.mode(mode).option("header", True).csv(base + ".csv")
     return base + ".parquet"

@@ -14,9 +14,9 @@ from riskframe.sources import requests as rq
 
 def _body(patient=None, labs=None, lifestyle=None, meta=None, **top):
     # made-up request values for the test
-    b = {"patient": {"age_years": 50, "sex": "male", "bmi_kg_m2": 27.8, "waist_cm": 90},
-         "labs": {"alt_u_l": 22.0, "ast_u_l": 20.0, "platelets_10e3_per_uL": 240.0, "hdl_mg_dl": 50.0},
-         "lifestyle": {"alcohol_drinks_per_day": 0.4, "sedentary_min_per_day": 300}}
+    b = {"patient": {"age_years": 61, "sex": "male", "bmi_kg_m2": 31.4, "waist_cm": 104},
+         "labs": {"alt_u_l": 37.0, "ast_u_l": 33.0, "platelets_10e3_per_uL": 215.0, "hdl_mg_dl": 47.0},
+         "lifestyle": {"alcohol_drinks_per_day": 1.5, "sedentary_min_per_day": 420}}
     for key, part in (("patient", patient), ("labs", labs), ("lifestyle", lifestyle)):
         if part == "drop":
             b.pop(key)
@@ -55,7 +55,7 @@ def prepared(spark):
     rows = [(i, datetime(2026, 3, 2), "clinic-0001", "/v1/risk", body) for i, body in CASES.items()]
     rows.append((1, datetime(2026, 3, 2), "clinic-0001", "/v1/risk", CASES[1]))  # repeated delivery
     # a bare NaN token, as some senders write it
-    rows.append((15, datetime(2026, 3, 2), None, "/v1/risk", CASES[1].replace("50.0}", "NaN}")))
+    rows.append((15, datetime(2026, 3, 2), None, "/v1/risk", CASES[1].replace("47.0}", "NaN}")))
     log = spark.createDataFrame(rows, "log_id long, received_at timestamp, client_id string, "
                                       "route string, body string")
     out = prepare(log).withColumns(scoring.route_columns()).withColumns(scoring.feature_columns())

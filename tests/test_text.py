@@ -58,7 +58,7 @@ def test_retrieval_scores_ties_and_citations(spark):
         ("c::0006", "d", "T", "2020", "AASLD", "S", "S", "ast alcohol"),
     ], "chunk_id string, doc_id string, doc_title string, year string, source string, "
        "section_path string, locator string, content string")
-    queries = spark.createDataFrame([(1, "bmi:27.8 waist:90.0 alt:22.0 ast:20.0 alcohol"),
+    queries = spark.createDataFrame([(1, "bmi:31.4 waist:104.0 alt:37.0 ast:33.0 alcohol"),
                                      (2, "nothing:matches")], "log_id long, query string")
     postings = text.chunk_postings(text.candidate_chunks(chunks))
     hits = text.retrieve_topk(queries, postings).orderBy("rank").collect()
