@@ -129,12 +129,12 @@ def select_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept``: false for documents that fail the fixed rules or reach a cutoff.
 
-    ``cutoffs`` has at most one row for each stratum and rule.
+    ``cutoffs`` has at most one row for each language and rule, so it is broadcast.
     """
     rules = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
     fails = [F.coalesce(steps_of(r) >= F.try_element_at("_cutoffs", F.lit(r)), F.lit(False)) for r in RULES]
     failed = F.exists(F.array(*fails), lambda x: x)
-    return measured.join(rules, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~failed).drop("_cutoffs")
+    return measured.join(F.broadcast(rules), "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~failed).drop("_cutoffs")
 
 
 def stratum() -> Column:
@@ -160,6 +160,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
     own = docs.columns
-    measured = measure(docs.withColumn("stratum", stratum()))
+    # written once: a filter on the counts would otherwise work them out again for each use
+    measured = materialize(measure(docs.withColumn("stratum", stratum())), "quality")
     cutoffs = learn_cutoffs(measured.drop("text"), read_table(spark, root, "labels"))
     return apply_cutoffs(measured, cutoffs).where("kept").select(*[F.col(f"`{c}`") for c in own])
