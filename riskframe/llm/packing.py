@@ -28,7 +28,7 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 #: Pieces and gaps that one shard holds on average.
 SHARD = 200_000
-#: Words whose ids a task remembers, about; it forgets all and goes on beyond that.
+#: Words whose ids a task remembers, about; beyond that it keeps the most used half of them at most.
 REMEMBERED = 200_000
 #: ASCII marks that often follow a word.
 MARKS = b".,;:!?*#$%&|"
@@ -49,14 +49,25 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.parts: dict[str, list[int]] = {}
         self.wholes: dict[str, list[int]] = {}
-        self.forget()
+        self.pending: list[bytes] = []
+        self.ids, self.ends = array("I"), array("q", [0])
+        self.uses = np.zeros(0, np.int64)
 
     def forget(self) -> None:
+        """Drop words used once, and the less used ones if too many are left."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > REMEMBERED // 2:
+            kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:REMEMBERED // 2]])
+        words, ids, ends = list(self), self.ids, self.ends
         self.clear()
+        self.ids, self.ends = array("I"), array("q", [0])
+        for number, old in enumerate(kept.tolist()):
+            self[words[old]] = number
+            self.ids.extend(ids[ends[old]:ends[old + 1]])
+            self.ends.append(len(self.ids))
+        self.uses = self.uses[kept] // 2
         self.parts.clear()
         self.wholes.clear()
-        self.pending: list[bytes] = []
-        self.ids, self.ends = array("I"), array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -100,6 +111,9 @@ class WordIds(dict):
             words = (text or b"").split()
             numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         self.learn()
+        uses = np.bincount(np.concatenate([*numbers, np.zeros(0, np.int64)]), minlength=len(self))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         ids, ends = np.array(self.ids, dtype="<u4"), np.array(self.ends)
         for n in numbers:
             sizes = ends[n + 1] - ends[n]
