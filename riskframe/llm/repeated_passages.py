@@ -21,6 +21,8 @@ from riskframe.llm.words import hash_windows, hash_words, read_table
 
 WINDOW = 13
 CORE = 3
+#: Cores of fewer bytes are minimisers only where a window has no other.
+SHORT = 12
 #: Bytes of text for each bucket, on average.
 BUCKET = 1 << 20
 #: Packed bytes that a task holds before it sends them on, and strings that it compares with.
@@ -30,10 +32,17 @@ PACKED = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int3
 NO_ID = (1 << 63) - 1
 
 
-def runs(hashes: np.ndarray, window: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each run that shares a minimiser, and the minimiser."""
+def runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int,
+         core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each run that shares a minimiser, and the minimiser.
+
+    Short cores rank last: common phrases are made of short words, so they
+    rarely become minimisers and swamp no bucket.
+    """
     cores = hash_windows(hashes, core)
-    places = sliding_window_view(cores, window - core + 1).argmin(axis=1)
+    short = ends[core - 1:] - starts[:len(cores)] < SHORT
+    order = short.astype(np.uint64) << np.uint64(63) | cores >> np.uint64(1)
+    places = sliding_window_view(order, window - core + 1).argmin(axis=1)
     places = places + np.arange(len(places))
     cuts = np.flatnonzero(places[1:] != places[:-1])
     return np.concatenate(([0], cuts + 1)), np.concatenate((cuts, [len(places) - 1])), cores[places[np.concatenate(([0], cuts + 1))]]
@@ -42,8 +51,9 @@ def runs(hashes: np.ndarray, window: int, core: int) -> tuple[np.ndarray, np.nda
 def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFrame:
     """(bucket, packed) with the runs of all documents; ``docs`` has doc, mark and text.
 
-    A string that the same task has already seen in an earlier document is sent
-    without its words, so a passage that many documents share stays small.
+    A string that the same task has already seen in an earlier document needs no
+    comparison. It is sent without its words to a bucket that its document
+    picks, so a passage that many documents share does not gather in one bucket.
     """
     def pack(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
@@ -62,13 +72,13 @@ def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFram
                 hashes, starts, ends = hash_words(joined)
                 if len(hashes) < window:
                     continue
-                first, last, cores = runs(hashes, window, core)
+                first, last, cores = runs(hashes, starts, ends, window, core)
                 places = (cores % np.uint64(buckets)).tolist()
                 for a, b, start, end, bucket in zip(first.tolist(), last.tolist(), starts[first].tolist(),
                                                     ends[last + window - 1].tolist(), places):
                     words = joined[start:end]
                     if (earliest := seen.get(words, NO_ID)) < doc:
-                        words = None
+                        words, bucket = None, (doc + mark) % buckets
                     else:
                         seen[words] = min(doc, earliest)
                         size += end - start
