@@ -178,10 +178,10 @@ def query_text(values: Mapping[str, Column] | None = None) -> Column:
     c = values or {k: F.col(k) for k in ("bmi_kg_m2", "waist_cm", "alt_u_l", "ast_u_l",
                                          "triglycerides_mg_dl", "fasting_glucose_mg_dl",
                                          "alcohol_drinks_per_day")}
-    parts = [F.concat(F.lit("bmi:"), plain_double(c["bmi_kg_m2"])),
-             F.concat(F.lit("waist:"), plain_double(c["waist_cm"])),
-             F.concat(F.lit("alt:"), plain_double(c["alt_u_l"])),
-             F.concat(F.lit("ast:"), plain_double(c["ast_u_l"])),
+    # one expression for all four values: written out for each, it is too long to compile
+    values = F.array(*[F.struct(F.lit(tag).alias("tag"), c[name].alias("value")) for tag, name in (
+        ("bmi:", "bmi_kg_m2"), ("waist:", "waist_cm"), ("alt:", "alt_u_l"), ("ast:", "ast_u_l"))])
+    parts = [F.transform(values, lambda x: F.concat(x["tag"], plain_double(x["value"]))),
              F.when(c["triglycerides_mg_dl"].isNotNull(), F.lit("triglycerides")),
              F.when(c["fasting_glucose_mg_dl"].isNotNull(), F.lit("fasting_glucose")),
              F.when(c["alcohol_drinks_per_day"].isNotNull(), F.lit("alcohol"))]
@@ -197,25 +197,28 @@ def retrieve_topk(queries: DataFrame, postings: DataFrame, k: int = P.RETRIEVE_K
                   key: str = "log_id") -> DataFrame:
     """(key, rank, chunk_id, score): best k chunks by shared distinct tokens, ties by chunk_id.
 
-    A score only depends on the query tokens that occur in some candidate
-    chunk, so each query's tokens are first cut to the postings vocabulary
-    (a semi-join) and queries with the same remaining set are scored once.
-    Requests built from one template share few such sets, which keeps common
-    tokens from multiplying the postings join.
+    Only tokens that stand in both a query and a chunk count. Cut to those,
+    most queries have equal token sets, and so have most chunks. Each distinct query
+    set is scored once against each distinct chunk set, which stands for its first k chunks.
     """
-    vocab = postings.select("token").distinct()
-    q_tokens = queries.select(key, F.explode(tokens(F.col("query"))).alias("token")) \
-        .join(vocab, "token", "left_semi")
-    q = q_tokens.groupBy(key).agg(F.array_sort(F.collect_list("token")).alias("_tok")) \
-        .withColumn("_qk", F.array_join("_tok", " "))
-    sets = q.select("_qk", "_tok").dropDuplicates(["_qk"])
-    hits = sets.select("_qk", F.explode("_tok").alias("token")) \
-        .join(postings, "token").groupBy("_qk", "chunk_id") \
-        .agg(F.count(F.lit(1)).cast("int").alias("score"))
-    w = Window.partitionBy("_qk").orderBy(F.col("score").desc(), F.col("chunk_id"))
-    top = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return q.select(key, "_qk").join(top, "_qk").select(
-        key, F.col("rank").cast("int"), "chunk_id", "score")
+    asked = queries.select(key, F.explode(tokens(F.col("query"))).alias("token"))
+    wanted = asked.select("token").distinct()
+    chunk_sets = postings.join(wanted, "token", "left_semi").groupBy("chunk_id") \
+        .agg(F.array_sort(F.collect_set("token")).alias("_held"))
+    first = Window.partitionBy("_held").orderBy("chunk_id")
+    chunk_sets = chunk_sets.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= k)
+    held = chunk_sets.filter(F.col("_n") == 1).select("_held", F.explode("_held").alias("token"))
+
+    q = asked.join(postings.select("token").distinct(), "token", "left_semi").groupBy(key) \
+        .agg(F.array_sort(F.collect_list("token")).alias("_asked"))
+    hits = q.select("_asked").distinct().select("_asked", F.explode("_asked").alias("token")) \
+        .join(held, "token").groupBy("_asked", "_held").agg(F.count(F.lit(1)).cast("int").alias("score"))
+    w = Window.partitionBy("_asked").orderBy(F.col("score").desc(), F.col("chunk_id"))
+    top = hits.join(chunk_sets, "_held").withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    # at most k rows for each distinct query set, joined to all queries at once
+    best = top.groupBy("_asked").agg(F.collect_list(F.struct(
+        F.col("rank").cast("int").alias("rank"), "chunk_id", "score")).alias("_top"))
+    return q.join(best, "_asked").select(key, F.inline("_top"))
 
 
 def citation_text(chunk_prefix: str = "") -> Column:

@@ -13,7 +13,7 @@ from riskframe import presets as P
 from riskframe.operators import scoring, text
 from riskframe.plans.models import load_packaged
 from riskframe.plans.requests import RECOMMEND_ROUTE, RISK_ROUTE, prepared_requests, score_prepared
-from riskframe.session import run_dir
+from riskframe.session import materialize, run_dir
 from riskframe.sources.tables import read_table, write_table
 
 
@@ -64,14 +64,14 @@ def _postings(chunks: DataFrame) -> DataFrame:
 
 def retrieve_topk(spark: SparkSession, root: str) -> DataFrame:
     """Four best chunks of the allowed source per recommendation query."""
-    chunks = text.build_index(guideline_docs(spark, root))
-    return text.retrieve_topk(build_query(spark, root), _postings(chunks))
+    chunks = build_index(spark, root)
+    return text.retrieve_topk(materialize(build_query(spark, root), "queries"), _postings(chunks))
 
 
 def format_citations(spark: SparkSession, root: str) -> DataFrame:
     """Citation strings of the retrieved chunks per query, with a warning when none."""
-    chunks = text.build_index(guideline_docs(spark, root))
-    q = build_query(spark, root)
+    chunks = build_index(spark, root)
+    q = materialize(build_query(spark, root), "queries")
     return text.format_citations(q, text.retrieve_topk(q, _postings(chunks)), chunks)
 
 
@@ -138,7 +138,7 @@ def clinical_brief_prepared(prepared: DataFrame, pk, chunks: DataFrame,
 def clinical_brief(spark: SparkSession, root: str) -> DataFrame:
     """One record per risk request: risk, drivers, next steps, citations, warnings."""
     pk = load_packaged(spark, root)
-    chunks = text.build_index(guideline_docs(spark, root))
+    chunks = build_index(spark, root)
     return clinical_brief_prepared(prepared_requests(spark, root, reuse=True), pk, chunks)
 
 
