@@ -109,6 +109,10 @@ CALIBRATION_BINS = 10
 LOW_LT = 0.33
 MEDIUM_LT = 0.66
 
+# Fibrosis risk is low below the first FIB-4 limit and high above the second.
+FIB4_LIMITS = (1.3, 2.67)
+GRAMS_PER_DRINK = 14.0
+
 # Request fields: (dotted path, output column).
 PATIENT_FIELDS = ("age_years", "sex", "bmi_kg_m2", "waist_cm")
 LAB_FIELDS = (
