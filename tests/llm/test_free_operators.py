@@ -42,6 +42,17 @@ def test_token_ids_equal_the_tokenizer():
     assert [x.tolist() for x in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts] * 2
 
 
+def test_token_ids_stay_right_after_forgetting(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 6)
+    whole, words = Tokenizer.from_file(packing.tokenizer_path()), packing.WordIds(packing.tokenizer_path())
+    rng = random.Random(8)
+    for _ in range(40):
+        text = " ".join(rng.choice(["unbelievable", "Été.", "x1y22", "cats", "dogs!", "a_b", "straße", "it's", "of", "the"]) for _ in range(12))
+        assert next(words.encode([text.encode()])).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("shard", [7, 1000])
 def test_packing_is_whole_and_tight(spark, shard):
     sizes = random.Random(3).choices(range(1, 101), k=400)
