@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ BUCKET = 1 << 20
 #: Packed bytes that a task holds before it sends them on, and strings that it compares with.
 HELD, COMPARED = 48 << 20, 100_000
 PACKED = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int32()),
-                    ("windows", pa.int32()), ("words", pa.binary())])
+                    ("windows", pa.int32()), ("known", pa.bool_())])
 NO_ID = (1 << 63) - 1
 
 
@@ -49,7 +51,9 @@ def runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int,
 
 
 def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFrame:
-    """(bucket, packed) with the runs of all documents; ``docs`` has doc, mark and text.
+    """(bucket, packed, words) with the runs of all documents; ``docs`` has doc, mark and text.
+
+    ``words`` joins the strings of all runs; the number of windows tells where each ends.
 
     A string that the same task has already seen in an earlier document needs no
     comparison. It is sent without its words to a bucket that its document
@@ -58,10 +62,14 @@ def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFram
     def pack(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for bucket, rows in held.items():
+            *columns, strings = zip(*rows)
+            columns.append([x is None for x in strings])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, PACKED, options=options) as out:
-                out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PACKED.types)], schema=PACKED))
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()), "packed": [sink.getvalue().to_pybytes()]})
+                out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PACKED.types)], schema=PACKED))
+            words = zstandard.compress(b" ".join(x for x in strings if x is not None), 6)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()),
+                                              "packed": [sink.getvalue().to_pybytes()], "words": [words]})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = defaultdict(list), 0, {}
@@ -90,7 +98,7 @@ def pack_runs(docs: DataFrame, buckets: int, window: int, core: int) -> DataFram
                     held, size = defaultdict(list), 0
         yield from pack(held)
 
-    return docs.select("doc", "mark", "text").mapInArrow(split, "bucket long, packed binary")
+    return docs.select("doc", "mark", "text").mapInArrow(split, "bucket long, packed binary, words binary")
 
 
 def join_places(doc: np.ndarray, mark: np.ndarray, place: np.ndarray, window: int) -> pa.Table:
@@ -107,15 +115,15 @@ def join_places(doc: np.ndarray, mark: np.ndarray, place: np.ndarray, window: in
 def repeated_windows(rows: pa.Table, window: int) -> pa.Table:
     """Stretches of one bucket's windows that also start in a document with a smaller id."""
     table = pa.concat_tables([pa.ipc.open_stream(x.as_py()).read_all() for x in rows.column("packed")]).combine_chunks()
-    known = table.filter(table["words"].is_null())
+    known = table.filter(table["known"])
     count = known["windows"].to_numpy()
     steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     found = [(np.repeat(known["doc"].to_numpy(), count), np.repeat(known["mark"].to_numpy(), count),
               np.repeat(known["start"].to_numpy(), count) + steps)]
-    table = table.filter(table["words"].is_valid())
+    table = table.filter(pc.invert(table["known"]))
     if len(table):
         count = table["windows"].to_numpy()
-        words, _, _ = hash_words(b" ".join(table["words"].to_pylist()))
+        words = np.concatenate([hash_words(zstandard.decompress(x.as_py()))[0] for x in rows["words"]])
         first = np.cumsum(count + window - 1) - (count + window - 1)
         steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         at = np.repeat(first, count) + steps
