@@ -18,6 +18,7 @@ from riskframe.functions.columns import barrier
 from riskframe.operators.explain import factor_array, names_column, risk_label
 from riskframe.operators.preprocess import Imputer
 from riskframe.operators.trees import score_vectors
+from riskframe.sources.requests import FIELDS
 
 ERROR_TYPE = T.StructType([
     T.StructField("field", T.StringType()), T.StructField("issue", T.StringType()),
@@ -151,6 +152,42 @@ def validation_errors(converted: DataFrame) -> Column:
         .otherwise(full)
 
 
+def validate_lenient(converted: DataFrame) -> DataFrame:
+    """(log_id, valid, validation_errors) of coerced requests, with schema errors before ranges.
+
+    Values are checked against their ranges only in a request whose schema has
+    no error. ``allowed`` and ``received`` are given for range errors alone.
+    """
+    optional = {_leaf(p) for p in P.OPTIONAL_FIELDS}
+
+    def field_error(name: str, section: str) -> Column:
+        path, tag = f"{section}.{name}", F.col(f"t_{name}")
+        if section == "meta":
+            return F.when(~tag.isin("absent", "null", "string"), _err(path, "invalid_type"))
+        if name == "sex":
+            wrong = F.when(~F.coalesce(F.col(name).isin(*P.SEX_VALUES), F.lit(False)), _err(path, "invalid"))
+        else:
+            wrong = F.when(~tag.isin("number", *(["absent", "null"] if name in optional else [])),
+                           _err(path, "invalid_type"))
+        return wrong if name in optional else F.when(tag == "absent", _err(path, "required")).otherwise(wrong)
+
+    schema = [_compact([F.when(~F.col("t_request_id").isin("absent", "null", "string"),
+                               _err("request_id", "invalid_type"))])]
+    for section in (*P.REQUEST_SECTIONS, "meta"):
+        tag = F.col(f"t_{section}")
+        fields = _compact([field_error(name, s) for name, s, _ in FIELDS if s == section])
+        absent = F.array().cast(ERRORS_TYPE) if section == "meta" else F.array(_err(section, "required")).cast(ERRORS_TYPE)
+        schema.append(F.when(tag == "object", fields)
+                      .when((tag == "absent") | ((tag == "null") & F.lit(section == "meta")), absent)
+                      .otherwise(F.array(_err(section, "invalid_type")).cast(ERRORS_TYPE)))
+    checked = barrier(converted.withColumn("_schema", F.when(
+        ~F.col("parse_ok"), F.array(_err("body", "invalid_json")).cast(ERRORS_TYPE)).otherwise(F.concat(*schema))))
+    ranges = _compact([_range_error(p) for p, *_ in P.REQUEST_RANGES])
+    errors = F.when(F.size("_schema") > 0, F.col("_schema")).otherwise(ranges)
+    return checked.select("log_id", errors.alias("validation_errors")) \
+        .select("log_id", (F.size("validation_errors") == 0).alias("valid"), "validation_errors")
+
+
 def with_validation(converted: DataFrame) -> DataFrame:
     """Add ``validation_errors`` and ``valid`` (each computed once per row)."""
     checked = barrier(converted.withColumn("validation_errors", validation_errors(converted)))

@@ -77,6 +77,12 @@ def validate_requests(spark: SparkSession, root: str, out_dir: str | None = None
     return out
 
 
+def validate_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of each request as a web form finds them, which reads numbers written as text."""
+    coerced = rq.coerce_bodies(rq.distinct_requests(request_log(spark, root)))
+    return scoring.validate_lenient(scoring.convert_units(coerced))
+
+
 def _valid(spark: SparkSession, root: str) -> DataFrame:
     return prepared_requests(spark, root).filter("valid")
 

@@ -12,6 +12,8 @@ NaN reads as a missing value everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from riskframe.functions.columns import barrier
 # A JSON string literal, or a bare non-finite number token.
 _STRING_OR_NONFINITE = r'("(?:[^"\\]|\\.)*+")|-?(?:NaN|Infinity)'
 _MARK = "\u0001"
+# A text that holds one number and, around it, blanks only.
+_NUMBER_TEXT = r"(?i)^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf(?:inity)?)\s*$"
 
 # (output column, section or None, key)
 FIELDS = (
@@ -44,6 +48,17 @@ def nonfinite_to_null(body: Column) -> Column:
     return F.when(body.rlike("NaN|Infinity"), cleaned).otherwise(body)
 
 
+def nonfinite_to_text(body: Column) -> Column:
+    """Rewrite bare NaN/Infinity tokens as strings that start with a control character.
+
+    The tokens stay apart from null and from what senders write as text.
+    """
+    marked = F.regexp_replace(body, r'("(?:[^"\\]|\\.)*+")|(-?(?:NaN|Infinity))', "$1" + _MARK + "$2" + _MARK)
+    texts = F.regexp_replace(F.regexp_replace(marked, '"' + _MARK + _MARK, '"'),
+                             f"{_MARK}([^{_MARK}]+){_MARK}", r'"\\u0001$1"')
+    return F.when(body.rlike("NaN|Infinity"), texts).otherwise(body)
+
+
 def json_type(v: Column) -> Column:
     """'absent', 'null', 'number', 'string', 'boolean', 'object' or 'array' of a variant value."""
     s = F.substring(F.schema_of_variant(v), 1, 2)
@@ -67,16 +82,14 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["log_id"])
 
 
-def parse_bodies(log: DataFrame) -> DataFrame:
-    """Typed fields plus JSON type tags (``t_<field>``, ``t_<section>``) per request row.
+def tag_bodies(log: DataFrame, clean: Callable[[Column], Column] = nonfinite_to_null) -> DataFrame:
+    """Each body as VARIANT ``_v``, with the JSON type of every section and field.
 
-    Keeps log_id, received_at, client_id and route; adds parse_ok, request_id,
-    every request field as DOUBLE or STRING (NULL unless the JSON type fits)
-    and ``pref_text`` (the model preference as text, whatever its JSON type).
+    ``clean`` rewrites the number tokens that strict JSON refuses.
     """
     # the parser ignores what follows a value; inside brackets, such text is an error
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), nonfinite_to_null(F.col("body")), F.lit("]")))
+    listed = F.try_parse_json(F.concat(F.lit("["), clean(F.col("body")), F.lit("]")))
     alone = F.variant_get(F.col("_l"), "$[1]", "variant").isNull() \
         & F.endswith(F.regexp_replace(F.col("body"), r"[ \t\n\r]+\z", ""), F.lit("}"))
     base = log.select("log_id", "received_at", "client_id", "route", "body", listed.alias("_l")).select(
@@ -92,8 +105,17 @@ def parse_bodies(log: DataFrame) -> DataFrame:
     tags["t_request_id"] = json_type(F.variant_get(F.col("_v"), "$.request_id", "variant"))
     for out, section, key in FIELDS:
         tags[f"t_{out}"] = json_type(F.variant_get(F.col("_v"), _path(section, key), "variant"))
-    typed = barrier(base.select("*", *[c.alias(n) for n, c in tags.items()]).drop("body"))
+    return barrier(base.select("*", *[c.alias(n) for n, c in tags.items()]).drop("body"))
+
 
+def parse_bodies(log: DataFrame) -> DataFrame:
+    """Typed fields plus JSON type tags (``t_<field>``, ``t_<section>``) per request row.
+
+    Keeps log_id, received_at, client_id and route; adds parse_ok, request_id,
+    every request field as DOUBLE or STRING (NULL unless the JSON type fits)
+    and ``pref_text`` (the model preference as text, whatever its JSON type).
+    """
+    typed = tag_bodies(log)
     values = []
     for out, section, key in FIELDS:
         if out in STRING_FIELDS:
@@ -110,10 +132,38 @@ def parse_bodies(log: DataFrame) -> DataFrame:
         "log_id", "received_at", "client_id", "route",
         (F.col("t_root") == "object").alias("parse_ok"),
         request_id.alias("request_id"), *values, pref_text.alias("pref_text"),
-        *[F.col(n) for n in tags],
+        *[F.col(n) for n in typed.columns if n.startswith("t_")],
     ))
 
 
+def coerce_bodies(log: DataFrame) -> DataFrame:
+    """Request fields as a forgiving web form reads them.
+
+    Booleans and strings that hold a number count as numbers, and their tag
+    ``t_<field>`` says ``number``. A NaN is a number too, with NULL as its value.
+    """
+    typed = tag_bodies(log, nonfinite_to_text)
+    fields = [("request_id", None, "request_id"), *FIELDS]
+    texts = barrier(typed.select("*", *[
+        F.when(F.col(f"t_{out}").isin("string", "boolean"),
+               F.try_variant_get(F.col("_v"), _path(section, key), "string")).alias(f"x_{out}")
+        for out, section, key in fields]))
+    columns = {"parse_ok": F.col("t_root") == "object"}
+    for out, section, key in fields:
+        tag, text = F.col(f"t_{out}"), F.col(f"x_{out}")
+        if out in STRING_FIELDS or out == "request_id":
+            number = F.startswith(text, F.lit(_MARK))
+            columns[out] = F.when((tag == "string") & ~number, text)
+        else:
+            number = (tag == "boolean") | F.regexp_replace(text, _MARK, "").rlike(_NUMBER_TEXT)
+            value = F.when(tag == "boolean", (text == "true").cast("double")) \
+                .when(tag == "string", F.regexp_replace(text, _MARK, "").try_cast("double")) \
+                .when(tag == "number", F.try_variant_get(F.col("_v"), _path(section, key), "double"))
+            columns[out] = F.when(number | (tag == "number"), F.nanvl(value, F.lit(None).cast("double")))
+        columns[f"t_{out}"] = F.when(number, F.lit("number")).otherwise(tag)
+    return barrier(texts.withColumns(columns).drop("_v", *[f"x_{out}" for out, _, _ in fields]))
+
+
 PARSED_COLUMNS = (
     ["log_id", "received_at", "client_id", "route", "parse_ok", "request_id"]
     + [f for f, _, _ in FIELDS]

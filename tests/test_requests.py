@@ -143,3 +143,35 @@ def test_rejection_summary_and_completeness(spark, prepared):
     assert comp[12].completeness_pct == 100 and not comp[12].enhanced_missing
     assert comp[5].missing_required == ["age_years", "bmi_kg_m2"]
     assert 8 not in comp
+
+
+# made-up bodies, with the errors that a forgiving form reports as (field, issue, received)
+LENIENT = [
+    (_body(), []),
+    (_body(patient={"age_years": " 57 ", "bmi_kg_m2": "2.9e1"}, lifestyle={"alcohol_drinks_per_day": True}), []),
+    (_body(patient={"waist_cm": "90.2 cm", "sex": 1}, labs={"alt_u_l": None, "triglycerides_mg_dl": None}),
+     [("patient.sex", "invalid", None), ("patient.waist_cm", "invalid_type", None), ("labs.alt_u_l", "invalid_type", None)]),
+    (_body(patient={"age_years": "17"}, labs={"ast_u_l": float("nan")}), [("patient.age_years", "out_of_range", 17.0)]),
+    (_body(patient={"age_years": 17}, labs="drop"), [("labs", "required", None)]),
+    (_body(patient="text", lifestyle=[1], meta=None, request_id=5),
+     [("request_id", "invalid_type", None), ("patient", "invalid_type", None), ("lifestyle", "invalid_type", None)]),
+    (_body(meta={"units_version": float("nan"), "fasting_state": "NaN", "model_preference": None}, request_id="NaN"),
+     [("meta.units_version", "invalid_type", None)]),
+    (_body(patient={"waist_cm": "40"}, meta={"units_version": "imperial"}), []),
+    (_body(patient={"waist_cm": 100}, meta={"units_version": "imperial"}), [("patient.waist_cm", "out_of_range", 254.0)]),
+    ('{"patient": {"sex": "male"}, "labs": null, "lifestyle": {}, "meta": 3}',
+     [("patient.age_years", "required", None), ("patient.bmi_kg_m2", "required", None),
+      ("patient.waist_cm", "required", None), ("labs", "invalid_type", None),
+      ("lifestyle.alcohol_drinks_per_day", "required", None),
+      ("lifestyle.sedentary_min_per_day", "required", None), ("meta", "invalid_type", None)]),
+    ("[1]", [("body", "invalid_json", None)]), ("", [("body", "invalid_json", None)]),
+]
+
+
+def test_lenient_validation(spark):
+    log = spark.createDataFrame([(i, datetime(2026, 3, 2), None, "/v1/risk", body) for i, (body, _) in enumerate(LENIENT)],
+                                "log_id long, received_at timestamp, client_id string, route string, body string")
+    found = {r["log_id"]: r for r in scoring.validate_lenient(scoring.convert_units(rq.coerce_bodies(log))).collect()}
+    for i, (_, errors) in enumerate(LENIENT):
+        assert [(e["field"], e["issue"], e["received"]) for e in found[i]["validation_errors"]] == errors, i
+        assert found[i]["valid"] == (not errors)
