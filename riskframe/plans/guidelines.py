@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe import presets as P
 from riskframe.operators import scoring, text
+from riskframe.operators.neighbours import nearest
 from riskframe.plans.models import load_packaged
 from riskframe.plans.requests import RECOMMEND_ROUTE, RISK_ROUTE, prepared_requests, score_prepared
 from riskframe.session import materialize, run_dir
@@ -179,17 +180,18 @@ def _vector_inputs(spark: SparkSession, root: str):
 
 
 def vector_topk(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest allowed-source chunks per recommendation request by cosine similarity.
-
-    Vectors are L2-normalised hashed term frequencies that Spark derives from
-    the query and chunk text.
-    """
-    _, _, qv, cv = _vector_inputs(spark, root)
-    return text.vector_topk(qv, cv)
+    """Nearest passages of the allowed source per recommendation request, by cosine of embeddings."""
+    docs = text.candidate_chunks(guideline_docs(spark, root)).select("doc_id")
+    chunks = read_table(spark, root, "chunk_embeddings").join(docs, "doc_id", "left_semi")
+    return nearest(read_table(spark, root, "request_embeddings"), chunks, P.RETRIEVE_K)
 
 
 def hybrid_topk(spark: SparkSession, root: str) -> DataFrame:
-    """Reciprocal-rank fusion of lexical and vector rankings per recommendation request."""
+    """Reciprocal-rank fusion of lexical and vector rankings per recommendation request.
+
+    The vectors are L2-normalised hashed term frequencies of query and chunk text:
+    stored embeddings number their chunks differently from the lexical index.
+    """
     q, chunks, qv, cv = _vector_inputs(spark, root)
     lexical = text.retrieve_topk(q, text.chunk_postings(chunks))
     return text.hybrid_topk(lexical, text.vector_topk(qv, cv))
