@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs limit how many good documents are lost.
 
 Each rule rejects documents with too high a share of something. Labelled
-documents show how often a cutoff would reject good ones; a cutoff may be used
+documents show how often a set of cutoffs would reject good ones; it may be used
 only if an exact binomial test shows that this share stays under the limit.
-Cutoffs are set for each language by itself. Everything runs as SQL expressions.
+Cutoffs are set for each language by itself where it has enough labels, and for
+all languages together elsewhere. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from riskframe.session import materialize
 REPEAT = 5
 #: Largest share of good documents that all rules together may reject.
 RISK = 0.01
-#: Chance that any cutoff breaks that limit.
+#: Chance that any set of cutoffs breaks that limit.
 ERROR = 0.05
 STEPS = 100
 #: Share that each rule judges, from 0 to 1.
@@ -102,28 +103,74 @@ def chance_at_most(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, F.lit(1.0)).otherwise(F.exp(first) * total)
 
 
-def select_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """The cutoff of each rule and stratum, in steps; rows only where one is proven safe.
+def tested_alone(labelled: DataFrame, risk: float, error: float) -> list[str]:
+    """Strata with enough good labels to prove a cutoff that rejects none of them.
 
-    ``labelled`` has ``stratum``, ``good`` and the counts of ``measure``. The risk is
-    shared among the rules and the error among all rules and strata. Cutoffs
-    are tested from the mildest on, which needs no further correction. Of the
-    safe ones, that which best parts good from bad is taken, the mildest on ties.
+    The error is shared among these and one test of all strata together.
     """
+    found = labelled.groupBy("stratum").agg(F.count_if("good").alias("n"), F.count_if(~F.col("good")).alias("bad")) \
+        .where("bad > 0").orderBy(F.desc("n"), "stratum").collect()
+    enough = [i for i, r in enumerate(found, 1) if (1 - risk) ** r["n"] <= error / (i + 1)]
+    return [r["stratum"] for r in found[:max(enough, default=0)]]
+
+
+def order_cutoffs(counts: DataFrame) -> DataFrame:
+    """Each group's cutoffs as ``path``, from those that hit bad documents almost only to the others.
+
+    Good labels have no part in the order, so they can test it: it compares bad
+    documents with those that have no label. Without any of these, high shares come first.
+    """
+    above = Window.partitionBy("group", "rule").orderBy(F.desc("step"))
+    tails = counts.withColumns({"caught": F.sum("bad").over(above), "reached": F.sum("unknown").over(above)})
+    rank = F.expr("(reached + 1 / (1 + step)) / caught")
+    return tails.where("step > 0 AND caught > 0").groupBy("group").agg(
+        F.array_sort(F.collect_list(F.struct(rank.alias("rank"), (-F.col("step")).alias("below"), "rule", "step"))).alias("path"))
+
+
+def select_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR,
+                   strata: DataFrame | None = None) -> DataFrame:
+    """The cutoffs of each stratum, in steps; rows only where they are proven safe together.
+
+    ``labelled`` has ``stratum``, ``good`` (null where not known) and the counts of
+    ``measure``. Cutoffs join one by one in a fixed order, and each set is tested as
+    a whole against the whole risk; as sets only grow, this needs no further
+    correction. Of the safe sets, that which best parts good from bad is taken, the
+    smallest on ties. Strata of ``strata`` with too few labels for a test of their
+    own get the cutoffs that are safe for all strata together.
+    """
+    own = tested_alone(labelled, risk, error)
+    alone = F.col("stratum").isin(own)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        """Rows of strata tested alone under their name, and all rows without one."""
+        return rows.where(alone).withColumn("group", F.col("stratum")).unionByName(
+            rows.withColumn("group", F.lit(None).cast("string")))
+
     parts = F.array(*[F.struct(F.lit(r).alias("rule"), steps_of(r).alias("step")) for r in RULES])
     counts = labelled.select("stratum", "good", F.inline(parts)).groupBy("stratum", "rule", "step").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    each = Window.partitionBy("stratum", "rule")
-    above = each.orderBy(F.desc("step"))
-    tests = F.count_distinct("stratum")
-    sums = counts.select(
-        "stratum", "rule", "step", F.sum("good").over(above).alias("k"), F.sum("bad").over(above).alias("caught"),
-        F.sum("good").over(each).alias("n"), F.sum("bad").over(each).alias("n_bad"))
-    strata = labelled.agg(tests.alias("strata")).first()["strata"]
-    safe = chance_at_most(F.col("k"), F.col("n"), risk / len(RULES)) <= error / (len(RULES) * max(1, strata))
-    gain = F.expr("caught / n_bad - k / n")
-    return sums.where("step > 0 AND n > 0 AND n_bad > 0").where(safe).withColumn("gain", gain).where("gain > 0") \
-        .groupBy("stratum", "rule").agg(F.max_by("step", F.struct("gain", "step")).alias("cutoff"))
+        F.count_if(~F.col("good")).alias("bad"), F.count_if(F.col("good").isNull()).alias("unknown"))
+    paths = order_cutoffs(grouped(counts).groupBy("group", "rule", "step").agg(
+        F.sum("bad").alias("bad"), F.sum("unknown").alias("unknown"))).withColumnRenamed("group", "_group")
+    same = F.col("group").eqNullSafe(F.col("_group"))
+    reached = F.transform("path", lambda x: F.try_element_at("steps", x["rule"]) >= x["step"])
+    each = Window.partitionBy("group")
+    upto = each.orderBy(F.asc_nulls_last("place"))
+    judged = labelled.where("good IS NOT NULL").select("stratum", "good", F.map_from_entries(parts).alias("steps"))
+    sums = grouped(judged).join(F.broadcast(paths), same) \
+        .groupBy("group", F.nullif(F.array_position(reached, True), F.lit(0)).alias("place")) \
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).select(
+            "group", "place", F.sum("good").over(upto).alias("k"), F.sum("bad").over(upto).alias("caught"),
+            F.sum("good").over(each).alias("n"), F.sum("bad").over(each).alias("n_bad"))
+    safe = chance_at_most(F.col("k"), F.col("n"), risk) <= error / (len(own) + 1)
+    best = sums.where("place IS NOT NULL AND n > 0").where(safe).withColumn("gain", F.expr("caught / n_bad - k / n")) \
+        .where("gain > 0").groupBy("group").agg(F.max_by("place", F.struct("gain", -F.col("place"))).cast("int").alias("last"))
+    cutoffs = best.join(F.broadcast(paths), same).select("group", F.inline(F.slice("path", 1, F.col("last")))) \
+        .groupBy(F.col("group").alias("stratum"), "rule").agg(F.min("step").alias("cutoff"))
+    found = cutoffs.where("stratum IS NOT NULL")
+    if strata is None:
+        return found
+    shared = cutoffs.where("stratum IS NULL").drop("stratum")
+    return found.unionByName(strata.where(~alone).crossJoin(F.broadcast(shared)))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -142,10 +189,11 @@ def stratum() -> Column:
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cutoffs from the labelled documents among ``measured``; rows without a label are left out."""
+    """Cutoffs for every language of ``measured``, proven by its labelled documents."""
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id") \
         .agg((F.min("quality") > 0).alias("good"))
-    return select_cutoffs(measured.join(known, "doc_id").where("NOT base_failed"))
+    return select_cutoffs(measured.join(known, "doc_id", "left").where("NOT base_failed"),
+                          strata=measured.select("stratum").distinct())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_cutoffs_keep_good_documents(spark):
     assert quality_rules.select_cutoffs(rows.limit(0)).count() == 0
 
 
+def test_languages_with_few_labels_have_cutoffs(spark):
+    # 450 good labels are enough for a language's own test; 60 or none are not
+    sizes = [("en", 450, 50, 500), ("fr", 60, 20, 100), ("es", 0, 0, 40)]
+    rows = [(lang, good, 0 if good else 12) for lang, n, bad, rest in sizes for good, k in ((True, n), (False, bad), (None, rest)) for _ in range(k)]
+    docs = spark.createDataFrame(rows, "stratum string, good boolean, n_symbols long").withColumns({c: F.lit(v) for c, v in {
+        "word_chars": 100, "n_capitals": 2, "n_marks": 0, "n_words": 20, "n_dup_lines": 0, "n_lines": 3, "n_repeat_words": 0}.items()})
+    found = quality_rules.select_cutoffs(docs, strata=docs.select("stratum").distinct()).collect()
+    assert sorted(tuple(r) for r in found) == [(lang, "symbols", 12) for lang in ("en", "es", "fr")]
+
+
 def test_urls_follow_the_longest_rule(spark):
     cases = {
         "http://a.com/x": ("com/", "allow"), "https://EXAMPLE.com/en/1": ("example.com/en/", "block"),
