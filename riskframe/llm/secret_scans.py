@@ -79,21 +79,38 @@ def train_models(samples: DataFrame) -> list[float]:
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Tokens with known labels: words of the texts, and digests in the usual encodings.
 
-    Every document gives its first word of 8 letters or more, alone, in capitals
-    and doubled as identifiers are.
+    Every different word of 8 letters or more counts once: alone, in capitals, and
+    as part of what else is long but ordinary, such as doubled and numbered names,
+    dates, dated paths and rules of one character.
     """
-    word = F.regexp_extract(F.col(text), r"(?:^|\s)([A-Za-z]{8,})(?:\s|$)", 1)
-    words = docs.select(word.alias("word"), F.xxhash64(text).alias("at")) \
-        .where("word != ''")
+    found = F.regexp_extract_all(F.col(text), F.lit(r"(?<!\S)[A-Za-z]{8,}(?!\S)"), F.lit(0))
+    words = docs.select(F.explode(found).alias("word")).distinct().withColumn("at", F.xxhash64("word"))
+
+    def pick(values: str, shift: int) -> Column:
+        """One of the characters, by other bits of the word's hash for each ``shift``."""
+        return F.substring(F.lit(values), F.pmod(F.shiftright("at", shift), F.lit(len(values))).cast("int") + 1, F.lit(1))
+
+    def number(shift: int, least: int, most: int, digits: int) -> Column:
+        value = F.pmod(F.shiftright("at", shift), F.lit(most - least + 1)) + least
+        return F.lpad(value.cast("string"), digits, "0")
+
+    def date(shift: int, gap: Column) -> Column:
+        return F.concat(number(shift, 1970, 2069, 4), gap, number(shift + 7, 1, 12, 2), gap, number(shift + 11, 1, 31, 2))
+
     digest = F.sha2(F.col("word"), 256)
-    joined = F.concat("word", F.element_at(F.array(F.lit("_"), F.lit("-"), F.lit("/"), F.lit("")),
-                                           (F.pmod("at", F.lit(4)) + 1).cast("int")), F.initcap("word"))
+    gap = F.trim(pick("_-/ ", 0))
+    joined = F.concat("word", gap, F.initcap("word"))
+    low = F.lower("word")
+    numbered = F.concat(low, pick("_-/", 3), number(5, 0, 9999, 4), pick("_-/", 17), low, number(19, 0, 99, 1))
+    dates = F.concat(date(2, pick("-/_", 23)), pick("/_-", 29), date(31, pick("-/_", 23)))
+    path = F.concat(F.lit("/"), low, F.lit("/"), date(13, F.lit("/")), F.lit("/"), low, pick("-_", 37), low)
+    rule = F.repeat(pick("-=_+/", 41), F.lit(20))
 
     def sample(token: Column, is_random: bool) -> Column:
         return F.struct(token.alias("token"), F.lit(is_random).alias("is_random"))
 
     tokens = F.array(
-        sample(F.col("word"), False), sample(joined, False), sample(F.upper("word"), False),
+        *[sample(t, False) for t in (F.col("word"), joined, F.upper("word"), numbered, dates, path, rule)],
         sample(F.substring(digest, 1, 40), True), sample(F.base64(F.unhex(digest)), True),
         sample(F.upper(F.substring(digest, 1, 32)), True))
     return words.select(F.inline(tokens))

@@ -94,3 +94,17 @@ def test_models_tell_random_strings_from_words(spark):
     # made-up strings for the test
     cases = spark.createDataFrame([(1, "see q7Zk0Xv9Tq3LmW8sYb2RfH5dPc", "en", ""), (2, "see informationdevelopmentunderstanding", "en", "")], DOCS)
     assert {r.doc_id: len(r.secrets) for r in secret_scans.find_secrets(cases, ratios).collect()} == {1: 1, 2: 0}
+
+
+def test_ordinary_text_with_digits_and_separators_stays(spark):
+    parts = ["inform", "ation", "develop", "ment", "organ", "temper", "ature", "under", "stand", "header", "image", "relat", "ship"]
+    words = [a + b + c for a in parts for b in parts for c in parts]
+    # all but one of the words come later in their text
+    docs = spark.createDataFrame([(1, " ".join(words), "en", "x")], DOCS)
+    ratios = secret_scans.train_models(secret_scans.labelled_samples(docs))
+    # made-up strings for the test; the last two stand for keys
+    ordinary = ["-" * 20, "=" * 33, "_" * 25, "/images/2024/01/15/header-image", "2024-01-15/2024-02-15", "information_0012_table3", "+------+------+------+"]
+    keys = ["q7Zk0Xv9Tq3LmW8sYb2RfH5dPc", "9F3A07C1D4E85B62A0F7C93E"]
+    cases = spark.createDataFrame([(i, f"see {t} there", "en", "") for i, t in enumerate(ordinary + keys)], DOCS)
+    found = {r.doc_id: len(r.secrets) for r in secret_scans.find_secrets(cases, ratios).collect()}
+    assert [found[i] for i in range(len(found))] == [0] * len(ordinary) + [1] * len(keys)
