@@ -1,15 +1,30 @@
-"""Exact nearest neighbours of a set of query vectors, block by block."""
+"""Exact nearest neighbours by cosine, with clusters of items that are skipped whole.
+
+Angles between directions obey the triangle inequality. So an item at most
+``r`` away from its cluster's centre is at least ``angle(query, centre) - r``
+away from a query. Each query first searches the clusters around it, until
+they hold enough items. Its worst find then rules out every cluster whose
+nearest possible item is further away, and only the others are searched.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 8192
-#: Queries that a task compares with a block at once.
-SLICE = 256
+from riskframe.session import materialize
+
+#: Items and queries of one cluster that meet in one task, and queries compared at once.
+BLOCK, SLICE = 8192, 256
+#: Items for each cluster on average, most clusters, and the sample that centres are fitted on.
+CLUSTER_ITEMS, MAX_CLUSTERS, SAMPLE = 512, 4096, 40_000
+#: Radians by which bounds are widened, far above rounding errors.
+SLACK = 1e-6
 
 
 def with_direction(vectors: DataFrame) -> DataFrame:
@@ -17,34 +32,128 @@ def with_direction(vectors: DataFrame) -> DataFrame:
     return vectors.filter(F.exists("embedding", lambda x: x != 0))
 
 
-def unit_rows(embedding: pa.ChunkedArray) -> np.ndarray:
-    rows = embedding.combine_chunks()
+def unit_rows(embedding: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = embedding.combine_chunks() if isinstance(embedding, pa.ChunkedArray) else embedding
     values = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), -1)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(a @ b.T, -1, 1))
+
+
+def fit_centres(sample: np.ndarray, clusters: int, rounds: int = 8) -> np.ndarray:
+    """Directions in the middle of the sample's clusters, by spherical k-means."""
+    start = np.random.default_rng(0).permutation(len(sample))[:clusters]
+    centres = sample[start]
+    for _ in range(rounds):
+        own = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, own, sample)
+        size = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(size > 0, sums / np.maximum(size, 1e-300), centres)
+    return centres
+
+
+@dataclass
+class Clusters:
+    """Centre, number of items and greatest angle from centre to item of each cluster."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+
+    def around(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Which clusters each query searches first: the nearest that together hold ``k`` items."""
+        order = np.argsort(angles(queries, self.centres), axis=1, kind="stable")
+        before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        out = np.zeros(order.shape, bool)
+        np.put_along_axis(out, order, before < k, axis=1)
+        return out & (self.sizes > 0)
+
+    def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Which clusters may hold an item within ``reach`` (an angle for each query)."""
+        return (angles(queries, self.centres) - self.radii <= reach[:, None] + SLACK) & (self.sizes > 0)
+
+
+def assign(items: DataFrame, item: str, centres: np.ndarray) -> DataFrame:
+    """Add each item's nearest centre and the angle to it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = angles(unit_rows(batch.column("embedding")), centres) if batch.num_rows else np.zeros((0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.argmin(1), pa.int32()), pa.array(found.min(1))],
+                                             [*batch.schema.names, "_cluster", "_angle"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
+    return items.mapInArrow(run, f"{kinds}, _cluster int, _angle double")
+
+
 def nearest(queries: DataFrame, items: DataFrame, k: int, key: str = "log_id", item: str = "chunk_id",
-            block: int = BLOCK) -> DataFrame:
+            block: int = BLOCK, clusters: int | None = None) -> DataFrame:
     """(key, rank, item, similarity): the k items of highest cosine similarity, ties by item.
 
-    Both tables have an ``embedding``. Each block of queries meets each block of
-    items in a task of its own, which keeps k items for each query; so the work is
-    queries x items, but memory is bounded and only the best rows are shuffled.
-    Vectors without a direction have no neighbours and are nobody's neighbour.
+    Both tables have an ``embedding``. Vectors without a direction have no neighbours
+    and are nobody's neighbour. The result is that of comparing all pairs. Centres
+    are fitted on a sample, which decides only how many clusters can be skipped. A
+    large cluster is searched in blocks, each in a task of its own.
     """
     queries, items = (with_direction(x).select(c, "embedding") for x, c in ((queries, key), (items, item)))
-    n_queries, n_items = (x.count() // block + 1 for x in (queries, items))
+    count = items.count()
+    clusters = clusters or min(MAX_CLUSTERS, count // CLUSTER_ITEMS + 1)
+    sample = items.orderBy(F.xxhash64(item)).limit(SAMPLE).select("embedding").toArrow()["embedding"] if clusters > 1 else None
+    centres = fit_centres(unit_rows(sample), clusters) if sample else None
+    if centres is None:
+        held = items.withColumns({"_cluster": F.lit(0), "_angle": F.lit(np.pi)})
+        known = Clusters(np.zeros((1, 1)), np.array([count]), np.array([np.pi]))
+    else:
+        held = materialize(assign(items, item, centres), "clustered-items")
+        known = Clusters(centres, np.zeros(len(centres), np.int64), np.zeros(len(centres)))
+        for row in held.groupBy("_cluster").agg(F.count("*").alias("n"), F.max("_angle").alias("r")).collect():
+            known.sizes[row["_cluster"]], known.radii[row["_cluster"]] = row["n"], row["r"]
+
+    search = _searcher(held, known, k, key, item, block)
+    if centres is None:
+        return _best(search(queries.withColumn("_cluster", F.lit(0))), k, key, item)
+    first = materialize(_best(search(_choose(queries, lambda q, _: known.around(q, k))), k, key, item), "near-items")
+    worst = first.filter(F.col("rank") == k).select(key, F.col("similarity").alias("_worst"))
 
-    def deal(column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    def others(q: np.ndarray, similarity: np.ndarray) -> np.ndarray:
+        return known.within(q, np.arccos(np.clip(similarity, -1, 1))) & ~known.around(q, k)
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    # a query without k finds yet has searched every cluster already
+    rest = search(_choose(queries.join(worst, key), others))
+    return _best(first.select(key, item, "similarity").unionByName(rest), k, key, item)
 
-    asked = queries.select("*", deal(key, n_queries).alias("_q"), every(n_items).alias("_i"))
-    held = items.select("*", deal(item, n_items).alias("_i"), every(n_queries).alias("_q"))
-    kind = queries.schema[key].dataType.simpleString()
-    schema = f"{key} {kind}, {item} string, similarity double"
+
+def _choose(queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> DataFrame:
+    """One row for each query and cluster to search."""
+    own = queries.columns[:2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                worst = part.column(2).to_numpy() if part.num_columns > 2 else None
+                row, cluster = np.nonzero(choose(unit_rows(part.column(1)), worst))
+                chosen = part.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*chosen.columns[:2], pa.array(cluster, pa.int32())], [*own, "_cluster"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in queries.schema[:2])
+    return queries.mapInArrow(run, f"{kinds}, _cluster int")
+
+
+def _best(pairs: DataFrame, k: int, key: str, item: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col(item))
+    return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+        .select(key, F.col("rank").cast("int").alias("rank"), item, "similarity")
+
+
+def _searcher(held: DataFrame, known: Clusters, k: int, key: str, item: str, block: int) -> Callable[[DataFrame], DataFrame]:
+    """Compares queries with all items of the cluster that each row names; keeps k finds for each row and block."""
+    parts = F.array(*[F.lit(int(n)) for n in known.sizes // block + 1])
+
+    def deal(column: str, blocks: Column) -> Column:
+        return F.pmod(F.xxhash64(column), blocks).cast("int")
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by(item)  # a stable sort then settles ties
@@ -62,7 +171,16 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, key: str = "log_id", i
         return pa.table({key: left[key].take(pa.array(rows)), item: right[item].take(pa.array(places)),
                          "similarity": pa.array(values, pa.float64())})
 
-    pairs = asked.groupBy("_q", "_i").cogroup(held.groupBy("_q", "_i")).applyInArrow(best, schema)
-    w = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col(item))
-    return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-        .select(key, F.col("rank").cast("int").alias("rank"), item, "similarity")
+    def search(asked: DataFrame) -> DataFrame:
+        kind, name = (x.schema[c].dataType.simpleString() for x, c in ((asked, key), (held, item)))
+        loads = asked.groupBy("_cluster").agg((F.floor(F.count("*") / block) + 1).cast("int").alias("_loads"))
+        items = held.join(F.broadcast(loads), "_cluster").select(
+            item, "embedding", "_cluster", deal(item, F.get(parts, F.col("_cluster"))).alias("_i"),
+            F.explode(F.sequence(F.lit(0), F.col("_loads") - 1)).alias("_q"))
+        wanted = asked.join(F.broadcast(loads), "_cluster").select(
+            key, "embedding", "_cluster", deal(key, F.col("_loads")).alias("_q"),
+            F.explode(F.sequence(F.lit(0), F.get(parts, F.col("_cluster")) - 1)).alias("_i"))
+        groups = ["_cluster", "_q", "_i"]
+        return wanted.groupBy(*groups).cogroup(items.groupBy(*groups)).applyInArrow(best, f"`{key}` {kind}, `{item}` {name}, similarity double")
+
+    return search

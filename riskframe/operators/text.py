@@ -167,10 +167,19 @@ def read_chunk_store(spark, path: str) -> DataFrame:
         F.coalesce("locator", F.lit("")).alias("locator"), "content")
 
 
+def chunk_text() -> Column:
+    """What of a chunk can be searched."""
+    return F.concat_ws(" ", F.col("content"), F.col("section_path"))
+
+
 def chunk_postings(chunks: DataFrame) -> DataFrame:
     """(chunk_id, token): each distinct token of a chunk's content and section path."""
-    text = F.concat_ws(" ", F.col("content"), F.col("section_path"))
-    return chunks.select("chunk_id", F.explode(tokens(text)).alias("token"))
+    return chunks.select("chunk_id", F.explode(tokens(chunk_text())).alias("token"))
+
+
+def search_table(chunks: DataFrame) -> DataFrame:
+    """(chunk_id, doc_id, tokens, citation): all that retrieval needs to know of the chunks it may cite."""
+    return candidate_chunks(chunks).select("chunk_id", "doc_id", tokens(chunk_text()).alias("tokens"), citation_text().alias("citation"))
 
 
 def query_text(values: Mapping[str, Column] | None = None) -> Column:
@@ -193,9 +202,8 @@ def candidate_chunks(chunks: DataFrame, allowed: Sequence[str] = P.ALLOWED_SOURC
     return chunks.filter(F.upper(F.col("source")).isin(*allowed))
 
 
-def retrieve_topk(queries: DataFrame, postings: DataFrame, k: int = P.RETRIEVE_K,
-                  key: str = "log_id") -> DataFrame:
-    """(key, rank, chunk_id, score): best k chunks by shared distinct tokens, ties by chunk_id.
+def _ranked_sets(queries: DataFrame, postings: DataFrame, k: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """The token set of each query, and (set, rank, chunk_id, score) of the k best chunks for each distinct set.
 
     Only tokens that stand in both a query and a chunk count. Cut to those,
     most queries have equal token sets, and so have most chunks. Each distinct query
@@ -214,70 +222,64 @@ def retrieve_topk(queries: DataFrame, postings: DataFrame, k: int = P.RETRIEVE_K
     hits = q.select("_asked").distinct().select("_asked", F.explode("_asked").alias("token")) \
         .join(held, "token").groupBy("_asked", "_held").agg(F.count(F.lit(1)).cast("int").alias("score"))
     w = Window.partitionBy("_asked").orderBy(F.col("score").desc(), F.col("chunk_id"))
-    top = hits.join(chunk_sets, "_held").withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    top = hits.join(chunk_sets, "_held").withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return q, top.select("_asked", "rank", "chunk_id", "score")
+
+
+def retrieve_topk(queries: DataFrame, postings: DataFrame, k: int = P.RETRIEVE_K,
+                  key: str = "log_id") -> DataFrame:
+    """(key, rank, chunk_id, score): best k chunks by shared distinct tokens, ties by chunk_id."""
+    q, top = _ranked_sets(queries, postings, k, key)
     # at most k rows for each distinct query set, joined to all queries at once
-    best = top.groupBy("_asked").agg(F.collect_list(F.struct(
-        F.col("rank").cast("int").alias("rank"), "chunk_id", "score")).alias("_top"))
+    best = top.groupBy("_asked").agg(F.collect_list(F.struct("rank", "chunk_id", "score")).alias("_top"))
     return q.join(best, "_asked").select(key, F.inline("_top"))
 
 
-def citation_text(chunk_prefix: str = "") -> Column:
+def citation_text() -> Column:
     """``<title> (<year>) — <section> — <locator>``; a NULL part prints as None."""
     def part(c: str) -> Column:
-        return F.coalesce(F.col(chunk_prefix + c), F.lit("None"))
+        return F.coalesce(F.col(c), F.lit("None"))
     return F.concat(part("doc_title"), F.lit(" ("), part("year"), F.lit(") — "),
                     part("section_path"), F.lit(" — "), part("locator"))
 
 
-def format_citations(queries: DataFrame, hits: DataFrame, chunks: DataFrame,
-                     key: str = "log_id") -> DataFrame:
-    """(key, citations in rank order, retrieval_warning when nothing was found)."""
-    cited = hits.join(chunks.select("chunk_id", "doc_title", "year", "section_path", "locator"),
-                      "chunk_id") \
-        .groupBy(key).agg(F.sort_array(F.collect_list(
-            F.struct("rank", citation_text().alias("c")))).alias("_c"))
-    out = queries.select(key).join(cited, key, "left")
-    cites = F.coalesce(F.transform("_c", lambda s: s["c"]), F.array().cast("array<string>"))
-    return out.select(key, cites.alias("citations"),
-                      F.when(F.size(cites) == 0, F.lit(P.RETRIEVAL_WARNING)).alias("retrieval_warning"))
-
-
-# ------------------------------------------------------ vector retrieval
-def hashed_vectors(df: DataFrame, key: str, text: Column, dim: int = P.VECTOR_DIM) -> DataFrame:
-    """(key, dim, weight): L2-normalised term-frequency vector of hashed tokens."""
-    toks = df.select(key, F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
-                     .alias("t"))
-    tf = toks.groupBy(key, F.pmod(F.xxhash64("t"), F.lit(dim)).alias("dim")) \
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-    norm = tf.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_n"))
-    return tf.join(norm, key).select(key, "dim", (F.col("w") / F.col("_n")).alias("weight"))
-
-
-def vector_topk(query_vecs: DataFrame, chunk_vecs: DataFrame, k: int = P.RETRIEVE_K,
-                key: str = "log_id") -> DataFrame:
-    """(key, rank, chunk_id, similarity): exact cosine top-k over sparse vectors.
-
-    Pairs that share no dimension have similarity 0 and are not candidates, so
-    a join on dimension enumerates exactly the scoring pairs.
+def format_citations(queries: DataFrame, searched: DataFrame, k: int = P.RETRIEVE_K, key: str = "log_id") -> DataFrame:
+    """(key, citations in rank order, retrieval_warning when nothing was found), given a ``search_table``.
+
+    Citations are looked up once for each distinct token set of the queries, not for each query.
     """
-    sims = query_vecs.withColumnRenamed("weight", "_qw") \
-        .join(chunk_vecs.withColumnRenamed("weight", "_cw"), "dim") \
-        .groupBy(key, "chunk_id").agg(F.sum(F.col("_qw") * F.col("_cw")).alias("similarity"))
-    w = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col("chunk_id"))
-    return sims.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-        .select(key, F.col("rank").cast("int"), "chunk_id", "similarity")
+    q, top = _ranked_sets(queries, searched.select("chunk_id", F.explode("tokens").alias("token")), k, key)
+    cited = top.join(searched.select("chunk_id", "citation"), "chunk_id").groupBy("_asked") \
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "citation"))).alias("_cited"))
+    found = queries.select(key).join(q.join(cited, "_asked").select(key, F.col("_cited.citation").alias("_cites")), key, "left")
+    cites = F.coalesce("_cites", _empty("string"))
+    return found.select(key, cites.alias("citations"),
+                        F.when(F.size(cites) == 0, F.lit(P.RETRIEVAL_WARNING)).alias("retrieval_warning"))
+
 
+def document_ranks(ranked: DataFrame, docs: DataFrame, item: str, key: str = "log_id") -> DataFrame:
+    """(key, doc_id, place, item): documents by their best-ranked passage, given each passage's document."""
+    first = ranked.join(docs.select(item, "doc_id"), item).groupBy(key, "doc_id").agg(F.min(F.struct("rank", item)).alias("_first"))
+    w = Window.partitionBy(key).orderBy("_first")
+    return first.select(key, "doc_id", F.row_number().over(w).alias("place"), F.col(f"_first.{item}").alias(item))
 
-def hybrid_topk(lexical: DataFrame, vector: DataFrame, k: int = P.RETRIEVE_K,
+
+def hybrid_topk(lexical: DataFrame, vector: DataFrame, chunks: DataFrame, k: int = P.RETRIEVE_K,
                 rrf_k: int = P.RRF_K, key: str = "log_id") -> DataFrame:
-    """Reciprocal-rank fusion: sum of 1/(rrf_k + rank) over both rankings, top k."""
-    both = lexical.select(key, "chunk_id", "rank").unionByName(
-        vector.select(key, "chunk_id", "rank"))
-    fused = both.groupBy(key, "chunk_id").agg(
-        F.sum(F.lit(1.0) / (F.lit(rrf_k) + F.col("rank"))).alias("rrf_score"))
-    w = Window.partitionBy(key).orderBy(F.col("rrf_score").desc(), F.col("chunk_id"))
-    return fused.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-        .select(key, F.col("rank").cast("int"), "chunk_id", "rrf_score")
+    """(key, rank, chunk_id, rrf_score): reciprocal-rank fusion of two rankings of documents.
+
+    Both come from ``document_ranks``, so the rankings may cut documents into passages
+    in their own ways. A document scores the sum of 1 / (rrf_k + place). It is
+    cited by its best lexical chunk, or by its first chunk when only its vectors matched.
+    """
+    both = lexical.select(key, "doc_id", "chunk_id", "place").unionByName(
+        vector.select(key, "doc_id", F.lit(None).cast("string").alias("chunk_id"), "place"))
+    fused = both.groupBy(key, "doc_id").agg(F.sum(1.0 / (F.lit(rrf_k) + F.col("place"))).alias("rrf_score"),
+                                            F.max("chunk_id").alias("chunk_id"))
+    first = chunks.groupBy("doc_id").agg(F.min("chunk_id").alias("_first"))
+    w = Window.partitionBy(key).orderBy(F.col("rrf_score").desc(), "doc_id")
+    top = fused.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return top.join(first, "doc_id").select(key, "rank", F.coalesce("chunk_id", "_first").alias("chunk_id"), "rrf_score")
 
 
 # ------------------------------------------------------------- reports

@@ -59,37 +59,33 @@ def build_query(spark: SparkSession, root: str) -> DataFrame:
     return _queries(prepared_requests(spark, root), RECOMMEND_ROUTE)
 
 
-def _postings(chunks: DataFrame) -> DataFrame:
-    return text.chunk_postings(text.candidate_chunks(chunks))
+def _search_table(spark: SparkSession, root: str) -> DataFrame:
+    """The chunk store, read once and cut to what retrieval needs."""
+    return materialize(text.search_table(build_index(spark, root)), "search")
 
 
 def retrieve_topk(spark: SparkSession, root: str) -> DataFrame:
     """Four best chunks of the allowed source per recommendation query."""
-    chunks = build_index(spark, root)
-    return text.retrieve_topk(materialize(build_query(spark, root), "queries"), _postings(chunks))
+    searched = _search_table(spark, root)
+    return text.retrieve_topk(materialize(build_query(spark, root), "queries"),
+                              searched.select("chunk_id", F.explode("tokens").alias("token")))
 
 
 def format_citations(spark: SparkSession, root: str) -> DataFrame:
     """Citation strings of the retrieved chunks per query, with a warning when none."""
-    chunks = build_index(spark, root)
-    q = materialize(build_query(spark, root), "queries")
-    return text.format_citations(q, text.retrieve_topk(q, _postings(chunks)), chunks)
-
-
-def _cite(prepared: DataFrame, route: str, chunks: DataFrame) -> DataFrame:
-    q = _queries(prepared, route)
-    return text.format_citations(q, text.retrieve_topk(q, _postings(chunks)), chunks)
+    searched = _search_table(spark, root)
+    return text.format_citations(materialize(build_query(spark, root), "queries"), searched)
 
 
 RECOMMEND_COLUMNS = ["log_id", "request_id", "status", "guideline_next_steps", "citations",
                      "warnings", "validation_errors"]
 
 
-def recommend_prepared(prepared: DataFrame, chunks: DataFrame,
+def recommend_prepared(prepared: DataFrame, searched: DataFrame,
                        advice: str = P.ADVICE_TEMPLATE) -> DataFrame:
-    """Recommendation answers and rejects for prepared requests."""
+    """Recommendation answers and rejects for prepared requests, given the chunks' search table."""
     rec = prepared.filter(F.col("route") == RECOMMEND_ROUTE)
-    cites = _cite(prepared, RECOMMEND_ROUTE, chunks)
+    cites = text.format_citations(_queries(prepared, RECOMMEND_ROUTE), searched)
     ok = rec.filter("valid").join(cites, "log_id", "left").select(
         "log_id", "request_id", F.lit("recommended").alias("status"),
         F.lit(advice).alias("guideline_next_steps"),
@@ -111,8 +107,8 @@ def recommend(spark: SparkSession, root: str, out_dir: str | None = None,
 
     Answers and rejects are written to separate tables under ``out_dir``.
     """
-    chunks = build_index(spark, root)
-    out = recommend_prepared(prepared_requests(spark, root, reuse=True), chunks, advice)
+    searched = _search_table(spark, root)
+    out = recommend_prepared(prepared_requests(spark, root, reuse=True), searched, advice)
     target = out_dir or run_dir(spark, "recommend")
     write_table(out.filter(F.col("status") == "recommended"), target, "answers", csv=False)
     write_table(out.filter(F.col("status") == "rejected"), target, "rejects", csv=False)
@@ -120,10 +116,10 @@ def recommend(spark: SparkSession, root: str, out_dir: str | None = None,
         .select(*RECOMMEND_COLUMNS)
 
 
-def clinical_brief_prepared(prepared: DataFrame, pk, chunks: DataFrame,
+def clinical_brief_prepared(prepared: DataFrame, pk, searched: DataFrame,
                             advice: str = P.ADVICE_TEMPLATE) -> DataFrame:
     responses = score_prepared(prepared, pk)
-    cites = _cite(prepared, RISK_ROUTE, chunks)
+    cites = text.format_citations(_queries(prepared, RISK_ROUTE), searched)
     out = responses.join(cites, "log_id", "left")
     scored = F.col("status") == "scored"
     return out.select(
@@ -139,8 +135,7 @@ def clinical_brief_prepared(prepared: DataFrame, pk, chunks: DataFrame,
 def clinical_brief(spark: SparkSession, root: str) -> DataFrame:
     """One record per risk request: risk, drivers, next steps, citations, warnings."""
     pk = load_packaged(spark, root)
-    chunks = build_index(spark, root)
-    return clinical_brief_prepared(prepared_requests(spark, root, reuse=True), pk, chunks)
+    return clinical_brief_prepared(prepared_requests(spark, root, reuse=True), pk, _search_table(spark, root))
 
 
 def brief_text(spark: SparkSession, root: str) -> DataFrame:
@@ -171,27 +166,24 @@ def risk_query(spark: SparkSession, root: str) -> DataFrame:
     return out.select("log_id", "query", F.array_sort(tokens(F.col("query"))).alias("tokens"))
 
 
-def _vector_inputs(spark: SparkSession, root: str):
-    chunks = text.candidate_chunks(text.build_index(guideline_docs(spark, root)))
-    q = build_query(spark, root)
-    qv = text.hashed_vectors(q, "log_id", F.col("query"))
-    cv = text.hashed_vectors(chunks, "chunk_id", F.concat_ws(" ", "content", "section_path"))
-    return q, chunks, qv, cv
+def _passages(spark: SparkSession, root: str) -> DataFrame:
+    """Embedded passages of documents from the allowed source."""
+    docs = text.candidate_chunks(guideline_docs(spark, root)).select("doc_id")
+    return read_table(spark, root, "chunk_embeddings").join(docs, "doc_id", "left_semi")
 
 
 def vector_topk(spark: SparkSession, root: str) -> DataFrame:
     """Nearest passages of the allowed source per recommendation request, by cosine of embeddings."""
-    docs = text.candidate_chunks(guideline_docs(spark, root)).select("doc_id")
-    chunks = read_table(spark, root, "chunk_embeddings").join(docs, "doc_id", "left_semi")
-    return nearest(read_table(spark, root, "request_embeddings"), chunks, P.RETRIEVE_K)
+    return nearest(read_table(spark, root, "request_embeddings"), _passages(spark, root), P.RETRIEVE_K)
 
 
-def hybrid_topk(spark: SparkSession, root: str) -> DataFrame:
-    """Reciprocal-rank fusion of lexical and vector rankings per recommendation request.
+def hybrid_topk(spark: SparkSession, root: str, depth: int = P.HYBRID_DEPTH) -> DataFrame:
+    """Reciprocal-rank fusion of lexical and embedding rankings per recommendation request.
 
-    The vectors are L2-normalised hashed term frequencies of query and chunk text:
-    stored embeddings number their chunks differently from the lexical index.
+    The embedded passages are not the chunks of the lexical index, so documents
+    are ranked on both sides, each by its best of the ``depth`` first passages.
     """
-    q, chunks, qv, cv = _vector_inputs(spark, root)
-    lexical = text.retrieve_topk(q, text.chunk_postings(chunks))
-    return text.hybrid_topk(lexical, text.vector_topk(qv, cv))
+    searched, passages = _search_table(spark, root), _passages(spark, root)
+    words = text.retrieve_topk(build_query(spark, root), searched.select("chunk_id", F.explode("tokens").alias("token")), depth)
+    vectors = nearest(read_table(spark, root, "request_embeddings"), passages, depth)
+    return text.hybrid_topk(text.document_ranks(words, searched, "chunk_id"), text.document_ranks(vectors, passages, "chunk_id"), searched)

@@ -210,5 +210,5 @@ DISPLAY_NAMES = {
 }
 MIN_BAR_PCT = 16.0
 
-# Hashed text vectors for nearest-chunk search.
-VECTOR_DIM = 1 << 18
+# Passages of each ranking that a fused ranking of documents looks at.
+HYBRID_DEPTH = 20

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskframe.operators.neighbours import nearest
+from riskframe.operators.neighbours import Clusters, angles, fit_centres, nearest
 
 
 @pytest.mark.parametrize("block", [7, 1000])
@@ -30,3 +30,31 @@ def test_nothing_to_compare(spark):
     none = spark.createDataFrame([], "log_id long, embedding array<float>")
     items = spark.createDataFrame([("a", [1.0])], "chunk_id string, embedding array<float>")
     assert nearest(none, items, 4).collect() == []
+
+
+def gathered(rng, spots, each):
+    """Directions in tight groups around a few others."""
+    middles = rng.normal(size=(spots, 16))
+    return np.repeat(middles, each, axis=0) + 0.15 * rng.normal(size=(spots * each, 16))
+
+
+def test_far_clusters_are_skipped(spark):
+    rng = np.random.default_rng(2)
+    items = gathered(rng, 30, 40)
+    queries = items[::50] + 0.05
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = unit(queries), unit(items)
+    rows = lambda x, name: [(name(i), v.tolist()) for i, v in enumerate(x)]
+    found = nearest(spark.createDataFrame(rows(queries, int), "log_id long, embedding array<double>"),
+                    spark.createDataFrame(rows(items, "c{:04}".format), "chunk_id string, embedding array<double>"), 4, clusters=30, block=25)
+    best = np.argsort(-np.round(a @ b.T, 12), axis=1, kind="stable")[:, :4]
+    assert [(r.log_id, r.rank, r.chunk_id) for r in found.orderBy("log_id", "rank").collect()] == [
+        (i, rank, f"c{j:04}") for i, top in enumerate(best) for rank, j in enumerate(top, 1)]
+
+    centres = fit_centres(b, 30)
+    own = angles(b, centres)
+    known = Clusters(centres, np.bincount(own.argmin(1), minlength=30),
+                     np.array([own[own.argmin(1) == c].min(1).max(initial=0) for c in range(30)]))
+    reach = np.arccos(np.take_along_axis(a @ b.T, best[:, 3:], 1)[:, 0])
+    searched = known.around(a, 4) | known.within(a, reach)
+    assert (searched @ known.sizes).sum() < 0.2 * len(a) * len(b)

@@ -64,26 +64,33 @@ def test_retrieval_scores_ties_and_citations(spark):
     hits = text.retrieve_topk(queries, postings).orderBy("rank").collect()
     assert [(h.chunk_id, h.score) for h in hits] == [
         ("c::0001", 3), ("c::0002", 3), ("c::0006", 2), ("c::0003", 1)]
-    cites = {r.log_id: r for r in text.format_citations(
-        queries, text.retrieve_topk(queries, postings), chunks).collect()}
+    cites = {r.log_id: r for r in text.format_citations(queries, text.search_table(chunks)).collect()}
     assert cites[1].citations[0] == "T (2020) — S — S"
     assert cites[1].citations[3] == "T (None) — S — S"
     assert cites[2].citations == [] and cites[2].retrieval_warning.startswith("No AASLD")
     assert cites[1].retrieval_warning is None
 
 
-def test_vector_and_hybrid(spark):
-    chunks = spark.createDataFrame([("a", "bmi waist"), ("b", "ast alcohol"), ("c", "zzz")],
-                                   "chunk_id string, text string")
-    q = spark.createDataFrame([(1, "bmi waist ast")], "log_id long, query string")
-    qv = text.hashed_vectors(q, "log_id", F.col("query"))
-    cv = text.hashed_vectors(chunks, "chunk_id", F.col("text"))
-    top = text.vector_topk(qv, cv).orderBy("rank").collect()
-    assert [t.chunk_id for t in top] == ["a", "b"]
-    assert abs(top[0].similarity - 2 / (3 ** 0.5 * 2 ** 0.5)) < 1e-12
-    lex = spark.createDataFrame([(1, 1, "b"), (1, 2, "a")], "log_id long, rank int, chunk_id string")
-    fused = text.hybrid_topk(lex, text.vector_topk(qv, cv)).orderBy("rank").collect()
-    assert {f.chunk_id for f in fused} == {"a", "b"}
+def test_fused_rankings_name_documents_by_chunk(spark):
+    chunks = spark.createDataFrame([("a::0", "a"), ("a::1", "a"), ("b::0", "b"), ("c::0", "c"), ("c::1", "c")], "chunk_id string, doc_id string")
+    passages = spark.createDataFrame([("x1", "c"), ("x2", "b"), ("x3", "c")], "chunk_id string, doc_id string")
+    lexical = spark.createDataFrame([(1, 1, "a::1"), (1, 2, "a::0"), (1, 3, "b::0")], "log_id long, rank int, chunk_id string")
+    vectors = spark.createDataFrame([(1, 1, "x1"), (1, 2, "x3"), (1, 3, "x2"), (2, 1, "x2")], "log_id long, rank int, chunk_id string")
+    fused = text.hybrid_topk(text.document_ranks(lexical, chunks, "chunk_id"), text.document_ranks(vectors, passages, "chunk_id"), chunks)
+    # b is second on both sides; a and c are first on one each
+    assert [(r.log_id, r.rank, r.chunk_id) for r in fused.orderBy("log_id", "rank").collect()] == [
+        (1, 1, "b::0"), (1, 2, "a::1"), (1, 3, "c::0"), (2, 1, "b::0")]
+    assert abs(fused.where("log_id = 1 AND rank = 1").first().rrf_score - 2 / 62) < 1e-12
+
+
+def test_answers_read_the_chunk_store_once(spark, sf001, capsys):
+    from riskframe.plans import guidelines
+
+    searched = guidelines._search_table(spark, sf001)
+    prepared = guidelines.prepared_requests(spark, sf001, reuse=True)
+    guidelines.recommend_prepared(prepared, searched).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan json" not in plan and "Scan json" not in plan
 
 
 def test_brief_text_and_display(spark):
