@@ -2,7 +2,7 @@
 
 Rows carry ``features`` (model inputs) and ``contributions`` as arrays in the
 variant's input order. Top factors are an array sort inside each row (no
-shuffle); global importance is one grouped average over exploded arrays.
+shuffle); global importance adds up sums that each batch of rows sends on.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe import presets as P
+from riskframe.operators.trees import CompiledEnsemble, mean_contributions
 
 
 def names_column(feature_orders: Mapping[str, Sequence[str]], variant: str = "variant") -> Column:
@@ -53,18 +54,11 @@ def explode_contributions(scored: DataFrame, feature_orders: Mapping[str, Sequen
                                                    F.col("contributions").alias("contribution"))))
 
 
-def shap_importance(scored: DataFrame, feature_orders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Mean absolute contribution per (variant, input), ranked; zero importance included.
-
-    Partial averages per task, then one small exchange keyed by (variant, position).
-    """
-    per = scored.select("variant", F.posexplode("contributions").alias("position", "c")) \
-        .groupBy("variant", "position").agg(F.avg(F.abs("c")).alias("mean_abs_shap"))
-    names = per.select("*", F.element_at(names_column(feature_orders),
-                                         F.col("position") + 1).alias("feature"))
+def shap_importance(vectors: DataFrame, ensembles: Mapping[str, CompiledEnsemble]) -> DataFrame:
+    """Mean absolute contribution per (variant, input), ranked; zero importance included."""
     w = Window.partitionBy("variant").orderBy(F.col("mean_abs_shap").desc(), F.col("position"))
-    return names.select("variant", "feature", "mean_abs_shap",
-                        F.row_number().over(w).cast("int").alias("rank"))
+    return mean_contributions(vectors, ensembles).select(
+        "variant", "feature", "mean_abs_shap", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def select_top_features(importance: DataFrame, n: int = P.TOP_FEATURES) -> DataFrame:

@@ -3,29 +3,33 @@
 A bundle stores its trees as rows ``(tree, node, feature, split, left_node,
 right_node, leaf, cover)``; an inner node sends a row left when its input is
 ``<= split``. The bundle is loaded once per job (its size is checked first),
-compiled on the driver into per-leaf path arrays, and broadcast. Scoring is
-a narrow ``mapInArrow`` stage: each Arrow batch is scored with vectorised
-NumPy, so rows never meet the trees in a join and nothing is shuffled.
+compiled on the driver into node arrays, and broadcast. Scoring is a narrow
+``mapInArrow`` stage: a whole Arrow batch walks all trees level by level, so
+rows never meet the trees in a join and nothing is shuffled.
 
 Contributions are path-dependent TreeSHAP values (Lundberg et al., 2018). For
-a leaf with value v whose path uses distinct features D (d = |D|), let z_j be
-the product of cover ratios of the splits on j and o_j be 1 when the row
-satisfies all of them. The leaf adds to feature i in D
+a leaf with value v whose path uses the features D, let z_j be the product of
+cover ratios of the splits on j, and o_j be 1 when the row satisfies all of
+them, else 0. The leaf adds to feature i in D
 
-    v * (o_i - z_i) * sum over S in D\\{i} of |S|!(d-|S|-1)!/d! * prod_{S} o_j * prod_{D\\{i}\\S} z_j
+    v * (o_i - z_i) * integral over t from 0 to 1 of prod_{j in D, j != i} (z_j (1 - t) + o_j t)
 
-The bracket depends on the row only through the bit pattern of o, so each
-leaf carries a precomputed table of 2^d patterns.
+since the integral of t^s (1-t)^(d-s-1) is the weight s!(d-s-1)!/d! of a set of
+s features. The product is a polynomial in t, which Gauss-Legendre
+quadrature integrates exactly with half as many points as features. Rows
+that take the same side at every split of a tree share its contributions, so
+these are worked out once for each combination of sides that occurs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,171 +37,197 @@ from pyspark.sql import types as T
 
 # Size guard for collecting a bundle to the driver and broadcasting it.
 MAX_BUNDLE_NODES = 2_000_000
-# Deepest supported path; the pattern tables grow as 2^depth.
-MAX_PATH_FEATURES = 12
-ROW_BLOCK = 128
+# Rows that walk the trees together; sides of splits, and parts of contributions, held at once.
+ROW_BLOCK, SIDES_BLOCK, EXPLAIN_BLOCK = 1024, 1 << 24, 1 << 18
+
+
+@dataclass
+class TreePaths:
+    """The leaves of some trees of like size, and the splits on the way to each.
+
+    Arrays are filled up to the largest tree's numbers of splits N, leaves L, path
+    steps S and distinct features on a path K.
+    """
+
+    inner: np.ndarray     # [T, N] node of each split
+    step: np.ndarray      # [T, L, S] split (place in ``inner``) of each path step
+    left: np.ndarray      # [T, L, S] whether the path goes left there
+    slot: np.ndarray      # [T, L, S] distinct feature of each step; K for steps that a path lacks
+    ratio: np.ndarray     # [T, L, K] product of cover ratios of each distinct feature; 1 for features a path lacks
+    value: np.ndarray     # [T, L] 0 for leaves that a tree lacks
+    owner: np.ndarray     # [T, L, K] input of each distinct feature
+
+    def explain(self, tree: np.ndarray, went_left: np.ndarray, n_inputs: int) -> np.ndarray:
+        """Contributions [n, inputs] for n trees (places in the arrays) and the sides taken at their splits [n, N]."""
+        leaves, slots = self.ratio.shape[1:]
+        points, weights = np.polynomial.legendre.leggauss((slots + 1) // 2)
+        out = np.empty((len(tree), n_inputs))
+        rows = max(1, EXPLAIN_BLOCK // (leaves * slots))
+        for at in range(0, len(tree), rows):
+            t, sides = tree[at:at + rows], went_left[at:at + rows]
+            case, leaf = np.ogrid[:len(t), :leaves]
+            met = np.ones((len(t), leaves, slots + 1), dtype=bool)
+            for s in range(self.step.shape[2]):
+                met[case, leaf, self.slot[t, :, s]] &= sides[case, self.step[t, :, s]] == self.left[t, :, s]
+            # slots first, so that each factor is one block of memory
+            met, ratio = (np.ascontiguousarray(np.moveaxis(x, 2, 0)) for x in (met[:, :, :slots], self.ratio[t]))
+            total = np.zeros(met.shape)
+            for point, weight in zip((points + 1) / 2, weights / 2):
+                # an unused slot has ratio 1 and is always met, so its factor is 1
+                factor = ratio * (1 - point) + met * point
+                before = np.full(met.shape[1:], weight)
+                others = np.empty(met.shape)
+                for k in range(slots):
+                    others[k] = before
+                    before = before * factor[k]
+                behind = np.ones(met.shape[1:])
+                for k in range(slots - 1, -1, -1):
+                    total[k] += others[k] * behind
+                    behind = behind * factor[k]
+            parts = total * (met - ratio) * self.value[t]
+            places = np.arange(len(t))[:, None] * n_inputs + np.moveaxis(self.owner[t], 2, 0)
+            out[at:at + rows] = np.bincount(places.ravel(), parts.ravel(), len(t) * n_inputs).reshape(-1, n_inputs)
+        return out
 
 
 @dataclass
 class CompiledEnsemble:
-    """Leaf-path arrays of one tree ensemble over a fixed input order."""
+    """Node arrays of one tree ensemble over a fixed input order; a leaf leads to itself."""
 
     variant: str
     feature_order: tuple[str, ...]
     bias: float
-    step_feat: np.ndarray      # [L, S] input index of each path step, -1 unused
-    step_split: np.ndarray     # [L, S]
-    step_left: np.ndarray      # [L, S] bool, True when the path goes left
-    step_slot: np.ndarray      # [L, S] distinct-feature slot of each step, -1 unused
-    slot_feat: np.ndarray      # [L, K] input index of each slot, -1 unused
-    leaf_value: np.ndarray     # [L]
-    table: np.ndarray          # [L, 2^K, K] contribution per pattern and slot
+    roots: np.ndarray      # [T]
+    feature: np.ndarray    # [N] input of each split, 0 at leaves
+    split: np.ndarray      # [N]
+    children: np.ndarray   # [2 N] right child, then left child of each node
+    leaf: np.ndarray       # [N] value, 0 at splits
+    cover: np.ndarray      # [N]
+    depth: int
 
     @property
     def n_inputs(self) -> int:
         return len(self.feature_order)
 
-
-def _leaf_paths(nodes: Mapping[int, dict]) -> list[tuple[float, list[tuple[int, float, bool, float]]]]:
-    """(leaf value, [(input, split, went_left, cover_ratio), ...]) for every leaf of one tree."""
-    out = []
-    stack = [(0, [])]
+    @cached_property
+    def paths(self) -> list[TreePaths]:
+        """What explaining needs of the trees; left out when rows are only scored."""
+        by_size: dict[tuple, list] = {}
+        for root in self.roots:
+            leaves, inner = _leaves(self, int(root))
+            if inner:
+                size = (len(leaves).bit_length(), max(len(path) for _, path in leaves).bit_length())
+                by_size.setdefault(size, []).append((leaves, inner))
+        return [_tree_paths(self, trees) for trees in by_size.values()]
+
+
+def _leaves(ens: CompiledEnsemble, root: int) -> tuple[list, list[int]]:
+    """(leaf, [(split, input, went left, cover ratio), ...]) of one tree, and the nodes of its splits."""
+    inner: list[int] = []
+    leaves, stack = [], [(root, [])]
     while stack:
-        nid, path = stack.pop()
-        n = nodes[nid]
-        if n["feature"] is None:
-            out.append((float(n["leaf"]), path))
+        node, path = stack.pop()
+        right, left = ens.children[2 * node:2 * node + 2].tolist()
+        if left == node:
+            leaves.append((node, path))
             continue
-        parent_cover = float(n["cover"] or 0.0)
-        for child, left in ((n["left_node"], True), (n["right_node"], False)):
-            c = nodes[child]
-            ratio = float(c["cover"] or 0.0) / parent_cover if parent_cover > 0 else 0.0
-            stack.append((child, path + [(n["feature"], float(n["split"]), left, ratio)]))
-    return out
-
-
-def _pattern_table(z: np.ndarray, d: np.ndarray, value: np.ndarray, k_max: int) -> np.ndarray:
-    """table[l, p, k]: contribution of slot k of leaf l when the row's o-bits are p."""
-    n_leaves = len(value)
-    fact = np.array([math.factorial(i) for i in range(k_max + 1)], dtype=np.float64)
-    table = np.zeros((n_leaves, 1 << k_max, k_max))
-    used = np.arange(k_max)[None, :] < d[:, None]                 # [L, K]
-    for p in range(1 << k_max):
-        o = np.array([(p >> j) & 1 for j in range(k_max)], dtype=np.float64)
-        for k in range(k_max):
-            others = [j for j in range(k_max) if j != k]
-            total = np.zeros(n_leaves)
-            for mask in range(1 << len(others)):
-                subset = [others[b] for b in range(len(others)) if (mask >> b) & 1]
-                rest = [j for j in others if j not in subset]
-                s = len(subset)
-                ok = np.all(used[:, subset], axis=1) if subset else np.ones(n_leaves, bool)
-                ok &= d > s
-                weight = np.where(ok, fact[s] * fact[np.maximum(d - s - 1, 0)] / fact[d], 0.0)
-                term = weight * np.prod(o[subset]) if subset else weight.copy()
-                for j in rest:
-                    term = term * np.where(used[:, j], z[:, j], 1.0)
-                total += term
-            contrib = value * (o[k] - z[:, k]) * total
-            table[:, p, k] = np.where(used[:, k], contrib, 0.0)
-    return table
+        inner.append(node)
+        for child, went_left in ((left, True), (right, False)):
+            ratio = ens.cover[child] / ens.cover[node] if ens.cover[node] > 0 else 0.0
+            stack.append((child, [*path, (len(inner) - 1, int(ens.feature[node]), went_left, ratio)]))
+    return leaves, inner
+
+
+def _tree_paths(ens: CompiledEnsemble, trees: list) -> TreePaths:
+    paths = [path for leaves, _ in trees for _, path in leaves]
+    shape = (len(trees), max(len(leaves) for leaves, _ in trees))
+    steps, slots = max(map(len, paths)), max(len({x[1] for x in path}) for path in paths)
+    inner = np.zeros((len(trees), max(len(splits) for _, splits in trees)), np.int64)
+    step, left, slot = np.zeros((*shape, steps), np.int64), np.zeros((*shape, steps), bool), np.full((*shape, steps), slots)
+    ratio, owner, value = np.ones((*shape, slots)), np.zeros((*shape, slots), np.int64), np.zeros(shape)
+    for t, (leaves, splits) in enumerate(trees):
+        inner[t, :len(splits)] = splits
+        for at, (node, path) in enumerate(leaves):
+            value[t, at] = ens.leaf[node]
+            own: dict[int, int] = {}
+            for s, (place, feature, went_left, share) in enumerate(path):
+                k = own.setdefault(feature, len(own))
+                step[t, at, s], left[t, at, s], slot[t, at, s], owner[t, at, k] = place, went_left, k, feature
+                ratio[t, at, k] *= share
+    return TreePaths(inner, step, left, slot, ratio, value, owner)
 
 
 def compile_ensemble(variant: str, feature_order: Sequence[str], bias: float,
                      trees: Sequence[Mapping]) -> CompiledEnsemble:
-    """Compile node-table rows into leaf-path arrays and pattern tables."""
+    """Number the node-table rows of all trees through and turn them into arrays."""
     index = {f: i for i, f in enumerate(feature_order)}
-    by_tree: dict[int, dict[int, dict]] = {}
-    for r in trees:
-        by_tree.setdefault(int(r["tree"]), {})[int(r["node"])] = \
-            r.asDict() if hasattr(r, "asDict") else dict(r)
-    leaves = []
-    for t in sorted(by_tree):
-        for value, path in _leaf_paths(by_tree[t]):
-            leaves.append((value, [(index[f], s, lf, ratio) for f, s, lf, ratio in path]))
-    n_leaves = len(leaves)
-    n_steps = max([len(p) for _, p in leaves] + [1])
-    n_slots = max([len({s[0] for s in p}) for _, p in leaves] + [1])
-    if n_slots > MAX_PATH_FEATURES:
-        raise ValueError(f"paths use up to {n_slots} features; at most {MAX_PATH_FEATURES} supported")
-    step_feat = np.full((n_leaves, n_steps), -1, dtype=np.int64)
-    step_split = np.zeros((n_leaves, n_steps))
-    step_left = np.zeros((n_leaves, n_steps), dtype=bool)
-    step_slot = np.full((n_leaves, n_steps), -1, dtype=np.int64)
-    slot_feat = np.full((n_leaves, n_slots), -1, dtype=np.int64)
-    z = np.ones((n_leaves, n_slots))
-    d = np.zeros(n_leaves, dtype=np.int64)
-    value = np.zeros(n_leaves)
-    for li, (v, path) in enumerate(leaves):
-        value[li] = v
-        slots: dict[int, int] = {}
-        for si, (fi, split, left, ratio) in enumerate(path):
-            k = slots.setdefault(fi, len(slots))
-            step_feat[li, si], step_split[li, si], step_left[li, si] = fi, split, left
-            step_slot[li, si] = k
-            slot_feat[li, k] = fi
-            z[li, k] *= ratio
-        d[li] = len(slots)
-    table = _pattern_table(z, d, value, n_slots)
-    return CompiledEnsemble(variant, tuple(feature_order), float(bias), step_feat, step_split,
-                            step_left, step_slot, slot_feat, value, table)
+    place = {(r["tree"], r["node"]): i for i, r in enumerate(trees)}
+    n = len(trees)
+    feature, split, leaf, cover = np.zeros(n, np.int64), np.zeros(n), np.zeros(n), np.zeros(n)
+    children = np.repeat(np.arange(n), 2)
+    for i, r in enumerate(trees):
+        cover[i] = r["cover"] or 0.0
+        if r["feature"] is None:
+            leaf[i] = r["leaf"]
+        else:
+            feature[i], split[i] = index[r["feature"]], r["split"]
+            children[2 * i:2 * i + 2] = place[r["tree"], r["right_node"]], place[r["tree"], r["left_node"]]
+    roots = np.array([i for (_, node), i in sorted(place.items()) if node == 0], np.int64)
+    depth, level = 0, roots
+    while len(level := np.setdiff1d(children.reshape(-1, 2)[level], level)):
+        depth += 1
+        if depth > n:
+            raise ValueError(f"the trees of {variant} have no end")
+    return CompiledEnsemble(variant, tuple(feature_order), float(bias), roots, feature, split, children, leaf, cover, depth)
+
+
+def _as_numbers(packed: np.ndarray) -> np.ndarray:
+    """One comparable value for each row of bytes; numbers where they fit, since those sort faster."""
+    width = packed.shape[1]
+    if width > 8:
+        return np.ascontiguousarray(packed).view(f"V{width}")[:, 0]
+    size = next(w for w in (1, 2, 4, 8) if w >= width)
+    padded = np.zeros((len(packed), size), np.uint8)
+    padded[:, :width] = packed
+    return padded.view(f"u{size}")[:, 0]
 
 
 def score_matrix(ens: CompiledEnsemble, x: np.ndarray, explain: bool = True
                  ) -> tuple[np.ndarray, np.ndarray | None]:
     """Margins [n] and, when ``explain``, contributions [n, inputs] for an input matrix.
 
-    Per block of rows, each path step is one [rows x leaves] comparison; a
-    failed step sets its slot's bit in a per-leaf mask, so a leaf is reached
-    when no bit is set and its pattern of satisfied slots is the complement.
-    Sums run row by row, so a row's result never depends on its batch.
+    Sums run row by row and tree by tree, so a row's result never depends on its batch.
     """
-    n = x.shape[0]
-    n_leaves = len(ens.leaf_value)
-    n_slots = ens.slot_feat.shape[1]
-    n_patterns = 1 << n_slots
+    n = len(x)
     margin = np.empty(n)
-    contrib = np.zeros((n, ens.n_inputs)) if explain else None
-    used = ens.step_feat >= 0
-    feat = np.where(used, ens.step_feat, 0)
-    bits = np.where(used, 1 << np.maximum(ens.step_slot, 0), 0).astype(np.int32)   # [L, S]
-    full = np.zeros(n_leaves, dtype=np.int32)
-    for k in range(n_slots):
-        full |= np.where(ens.slot_feat[:, k] >= 0, 1 << k, 0).astype(np.int32)
-    base = (np.arange(n_leaves) * n_patterns)[None, :]
-    segments = []
-    if explain:
-        for k in range(n_slots):
-            has = np.nonzero(ens.slot_feat[:, k] >= 0)[0]
-            order = has[np.argsort(ens.slot_feat[has, k], kind="stable")]
-            feats = ens.slot_feat[order, k]
-            starts = np.nonzero(np.r_[True, feats[1:] != feats[:-1]])[0] if len(order) else order
-            table_k = np.ascontiguousarray(ens.table[order, :, k]).ravel()
-            seg_base = (np.arange(len(order)) * n_patterns)[None, :]
-            segments.append((order, starts, feats[starts] if len(order) else feats, table_k,
-                             seg_base))
     for start in range(0, n, ROW_BLOCK):
-        xb = x[start:start + ROW_BLOCK]
-        if explain:
-            fail = np.zeros((len(xb), n_leaves), dtype=np.int32)
-            for s in range(ens.step_feat.shape[1]):
-                went_left = xb[:, feat[:, s]] <= ens.step_split[None, :, s]
-                fail |= np.where(went_left != ens.step_left[None, :, s], bits[None, :, s], 0)
-            reach = fail == 0
-        else:
-            reach = np.ones((len(xb), n_leaves), dtype=bool)
-            for s in range(ens.step_feat.shape[1]):
-                went_left = xb[:, feat[:, s]] <= ens.step_split[None, :, s]
-                reach &= (went_left == ens.step_left[None, :, s]) | ~used[None, :, s]
-        margin[start:start + len(xb)] = ens.bias + np.where(reach, ens.leaf_value, 0.0).sum(axis=1)
-        if explain:
-            pattern = full[None, :] & ~fail
-            acc = np.zeros((len(xb), ens.n_inputs))
-            for order, starts, feats, table_k, seg_base in segments:
-                if len(order):
-                    vals = table_k[seg_base + pattern[:, order]]
-                    acc[:, feats] += np.add.reduceat(vals, starts, axis=1)
-            contrib[start:start + len(xb)] = acc
+        block = x[start:start + ROW_BLOCK]
+        first = (np.arange(len(block)) * x.shape[1])[:, None]
+        values = np.ascontiguousarray(block).ravel()
+        node = np.broadcast_to(ens.roots, (len(block), len(ens.roots)))
+        for _ in range(ens.depth):
+            went_left = values[first + ens.feature[node]] <= ens.split[node]
+            node = ens.children[2 * node + went_left]
+        margin[start:start + len(block)] = ens.bias + ens.leaf[node].sum(axis=1)
+    if not explain:
+        return margin, None
+    contrib = np.zeros((n, ens.n_inputs))
+    columns = np.ascontiguousarray(x.T)
+    for paths in ens.paths:
+        some = max(1, SIDES_BLOCK // max(1, n * paths.inner.shape[1]))
+        for start in range(0, len(paths.inner), some):
+            inner = paths.inner[start:start + some]
+            went_left = columns[ens.feature[inner]] <= ens.split[inner][:, :, None]      # [trees, splits, rows]
+            sides, which, tree, cases = [], [], [], 0
+            for t, packed in enumerate(np.packbits(went_left, axis=1)):
+                _, one, same = np.unique(_as_numbers(packed.T), return_index=True, return_inverse=True)
+                which.append(same + cases)
+                cases += len(one)
+                sides.append(went_left[t][:, one].T)
+                tree.append(np.full(len(one), start + t))
+            found = paths.explain(np.concatenate(tree), np.concatenate(sides), ens.n_inputs)
+            for rows in which:
+                contrib += found[rows]
     return margin, contrib
 
 
@@ -221,11 +251,26 @@ SCORE_FIELDS = [
 ]
 
 
-def share(spark: SparkSession, ensembles: Mapping[str, CompiledEnsemble]) -> Broadcast:
+def share(spark: SparkSession, ensembles: Mapping[str, CompiledEnsemble], explain: bool = True) -> Broadcast:
     """Broadcast compiled ensembles once, for jobs that score many times (e.g. per batch)."""
+    if explain:
+        for ens in ensembles.values():
+            ens.paths  # worked out here once, not by every worker
     return spark.sparkContext.broadcast(dict(ensembles))
 
 
+def _scored_parts(batch: pa.RecordBatch, ensembles: Mapping[str, CompiledEnsemble], explain: bool
+                  ) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """(variant, row numbers, margins, contributions) for the rows of each known variant."""
+    variant, features = batch.column("variant"), batch.column("features")
+    for name, ens in ensembles.items():
+        mine = pc.fill_null(pc.and_(pc.equal(variant, name), pc.is_valid(features)), False)
+        rows = np.flatnonzero(mine.to_numpy(zero_copy_only=False))
+        if len(rows):
+            x = features.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            yield name, rows, *score_matrix(ens, x.reshape(len(rows), ens.n_inputs), explain)
+
+
 def score_vectors(df: DataFrame, ensembles: Mapping[str, CompiledEnsemble] | Broadcast,
                   explain: bool = True) -> DataFrame:
     """Append margin, probability and contributions to rows of (variant, features, ...).
@@ -234,55 +279,52 @@ def score_vectors(df: DataFrame, ensembles: Mapping[str, CompiledEnsemble] | Bro
     without an ensemble, or with a NULL vector, get NULL outputs. Pass a
     ``share``d broadcast to reuse one broadcast across calls.
     """
-    spark = df.sparkSession
-    shared = ensembles if isinstance(ensembles, Broadcast) else share(spark, ensembles)
+    shared = ensembles if isinstance(ensembles, Broadcast) else share(df.sparkSession, ensembles, explain)
     schema = T.StructType(df.schema.fields + SCORE_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.compute as pc
-        ens_map = shared.value
         for batch in batches:
             n = batch.num_rows
-            margin = np.full(n, np.nan)
-            width = np.zeros(n, dtype=np.int64)
+            margin, known, width = np.zeros(n), np.zeros(n, bool), np.zeros(n, np.int64)
             parts = []
-            variant = batch.column("variant")
-            feats = batch.column("features")
-            for name, ens in ens_map.items():
-                mask = pc.fill_null(pc.and_(pc.equal(variant, name), pc.is_valid(feats)), False)
-                idx = np.nonzero(mask.to_numpy(zero_copy_only=False))[0]
-                if len(idx) == 0:
-                    continue
-                sub = feats.take(pa.array(idx))
-                x = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                x = x.reshape(len(idx), ens.n_inputs)
-                m, c = score_matrix(ens, x, explain)
-                margin[idx] = m
+            for _, rows, found, contributions in _scored_parts(batch, shared.value, explain):
+                margin[rows], known[rows] = found, True
                 if explain:
-                    width[idx] = ens.n_inputs
-                    parts.append((idx, c))
-            known = ~np.isnan(margin)
-            prob = np.where(known, 1.0 / (1.0 + np.exp(-np.where(known, margin, 0.0))), np.nan)
-            offsets = np.zeros(n + 1, dtype=np.int32)
-            np.cumsum(width, out=offsets[1:])
-            values = np.empty(int(offsets[-1]))
-            for idx, c in parts:
-                pos = offsets[idx][:, None] + np.arange(c.shape[1])[None, :]
-                values[pos] = c
-            has = width > 0
-            contributions = pa.ListArray.from_arrays(
-                pa.array(offsets), pa.array(values, type=pa.float64()),
-                mask=pa.array(~has))
-            cols = list(batch.columns) + [
-                pa.array(margin, mask=~known), pa.array(prob, mask=~known), contributions]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
-                list(batch.schema) + [pa.field("margin", pa.float64()),
-                                      pa.field("probability", pa.float64()),
-                                      pa.field("contributions", pa.list_(pa.float64()))]))
+                    width[rows] = contributions.shape[1]
+                    parts.append((rows, contributions))
+            ends = np.append(0, np.cumsum(width)).astype(np.int32)
+            values = np.empty(ends[-1])
+            for rows, contributions in parts:
+                values[ends[rows][:, None] + np.arange(contributions.shape[1])] = contributions
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.float64()), mask=pa.array(width == 0))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(margin, mask=~known), pa.array(1 / (1 + np.exp(-margin)), mask=~known), lists],
+                [*batch.schema.names, *(f.name for f in SCORE_FIELDS)])
 
     return df.mapInArrow(run, schema)
 
 
+def mean_contributions(df: DataFrame, ensembles: Mapping[str, CompiledEnsemble]) -> DataFrame:
+    """(variant, position, feature, mean_abs_shap) over rows of (variant, features, ...).
+
+    Contributions are summed where they are computed: each batch of rows sends one
+    number for each input on, whatever its size.
+    """
+    shared = share(df.sparkSession, ensembles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, rows, _, found in _scored_parts(batch, shared.value, True):
+                order = shared.value[name].feature_order
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(order)), pa.array(range(len(order)), pa.int32()), pa.array(order),
+                     pa.array(np.abs(found).sum(axis=0)), pa.array([len(rows)] * len(order), pa.int64())],
+                    ["variant", "position", "feature", "total", "n"])
+
+    sums = df.select("variant", "features").mapInArrow(run, "variant string, position int, feature string, total double, n long")
+    return sums.groupBy("variant", "position", "feature").agg((F.sum("total") / F.sum("n")).alias("mean_abs_shap"))
+
+
 def tree_rows(bundles: DataFrame) -> DataFrame:
     """The node table of every bundle: (variant, tree, node, feature, split, left, right, leaf, cover)."""
     return bundles.select("variant", F.inline("trees"))

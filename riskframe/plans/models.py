@@ -79,14 +79,17 @@ def impute_apply(spark: SparkSession, root: str) -> DataFrame:
     return preprocess.impute_apply(feature_table(spark, root), pk.imputers)
 
 
-def _score_adults(spark: SparkSession, root: str, pk: Packaged, explain_rows: bool,
-                  labelled: bool = False) -> DataFrame:
+def _adult_vectors(spark: SparkSession, root: str, pk: Packaged, labelled: bool = False) -> DataFrame:
     if labelled:
         base = labelled_rows(labelled_table(spark, root)).withColumn("y", F.col(P.LABEL))
     else:
         base = feature_table(spark, root)
-    vecs = preprocess.impute_apply(base, pk.imputers, keep=["y"] if labelled else [])
-    return trees.score_vectors(vecs, pk.ensembles, explain=explain_rows)
+    return preprocess.impute_apply(base, pk.imputers, keep=["y"] if labelled else [])
+
+
+def _score_adults(spark: SparkSession, root: str, pk: Packaged, explain_rows: bool,
+                  labelled: bool = False) -> DataFrame:
+    return trees.score_vectors(_adult_vectors(spark, root, pk, labelled), pk.ensembles, explain=explain_rows)
 
 
 def predict_proba(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +118,7 @@ def shap_importance(spark: SparkSession, root: str, out_dir: str | None = None)
     shared folder by default).
     """
     pk = load_packaged(spark, root)
-    imp = explain.shap_importance(_score_adults(spark, root, pk, True), pk.feature_orders)
+    imp = explain.shap_importance(_adult_vectors(spark, root, pk), pk.ensembles)
     out_dir = out_dir or run_dir(spark, "shap_importance")
     imp = materialize(imp, "shap_importance")
     for v in pk.feature_orders:
@@ -127,7 +130,7 @@ def shap_importance(spark: SparkSession, root: str, out_dir: str | None = None)
 def select_top_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve most important inputs per packaged model."""
     pk = load_packaged(spark, root)
-    imp = explain.shap_importance(_score_adults(spark, root, pk, True), pk.feature_orders)
+    imp = explain.shap_importance(_adult_vectors(spark, root, pk), pk.ensembles)
     return explain.select_top_features(imp)
 
 

@@ -157,12 +157,15 @@ def fit_boosted(spark: SparkSession, rows: DataFrame, variant: str, features: Se
     return FittedBoosted(variant, imp, use, node_rows, ens)
 
 
-def score_boosted(rows: DataFrame, fitted: FittedBoosted, explain_rows: bool = False) -> DataFrame:
-    """(variant, seqn, y, split, p[, features, contributions]) under a fitted boosted model."""
-    vec = fitted.imputer.vector(fitted.inputs)
-    base = rows.select(F.lit(fitted.variant).alias("variant"), P.KEY, "y", "split",
-                       vec.alias("features"))
-    scored = trees.score_vectors(base, {fitted.variant: fitted.ensemble}, explain=explain_rows)
+def boosted_vectors(rows: DataFrame, fitted: FittedBoosted) -> DataFrame:
+    """(variant, seqn, y, split, features) as a fitted boosted model takes them."""
+    return rows.select(F.lit(fitted.variant).alias("variant"), P.KEY, "y", "split",
+                       fitted.imputer.vector(fitted.inputs).alias("features"))
+
+
+def score_boosted(rows: DataFrame, fitted: FittedBoosted) -> DataFrame:
+    """(variant, seqn, y, split, features, p) under a fitted boosted model."""
+    scored = trees.score_vectors(boosted_vectors(rows, fitted), {fitted.variant: fitted.ensemble}, explain=False)
     return scored.withColumnRenamed("probability", "p")
 
 
@@ -262,8 +265,7 @@ METRIC_COLUMNS = ["auroc", "pr_auc", "precision", "recall", "f1", "brier_score",
 def _importance(rows: DataFrame, fit: FittedBoosted) -> DataFrame:
     """Mean absolute contribution per input over all train and val rows."""
     pool = rows.filter(F.col("split").isin("train", "val"))
-    scored = score_boosted(pool, fit, explain_rows=True)
-    return explain.shap_importance(scored, {fit.variant: list(fit.inputs)})
+    return explain.shap_importance(boosted_vectors(pool, fit), {fit.variant: fit.ensemble})
 
 
 def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.operators import trees
+from riskframe.operators import explain, trees
 
 # One tree: waist <= 100 -> leaf -1 (cover 60); else alt <= 30 -> 0.5 (cover 30), else 2 (cover 10).
 FIXED = [
@@ -83,6 +83,42 @@ def test_contributions_equal_brute_force_shapley_values():
             assert math.isclose(base + phi.sum(), margin[xi], abs_tol=1e-12)
 
 
+def test_paths_of_many_features():
+    """A comb of 14 splits, each on a feature of its own, against all 2^14 sets of known features."""
+    rng, n = np.random.default_rng(4), 14
+    rows, cover = [], 100.0
+    for i in range(n):
+        side = cover * rng.uniform(0.1, 0.4)
+        rows += [dict(tree=0, node=2 * i, feature=f"f{i}", split=0.0, left_node=2 * i + 1, right_node=2 * i + 2, leaf=None, cover=cover),
+                 dict(tree=0, node=2 * i + 1, feature=None, split=None, left_node=None, right_node=None, leaf=float(rng.normal()), cover=side)]
+        cover -= side
+    rows.append(dict(tree=0, node=2 * n, feature=None, split=None, left_node=None, right_node=None, leaf=2.0, cover=cover))
+    x = rng.normal(size=n)
+    known = (np.arange(2 ** n)[:, None] >> np.arange(n)) & 1 == 1
+    value, reach = np.zeros(2 ** n), np.ones(2 ** n)
+    for i in range(n):
+        leaf = rows[2 * i + 1]
+        left = np.where(known[:, i], float(x[i] <= 0), leaf["cover"] / rows[2 * i]["cover"])
+        value += reach * left * leaf["leaf"]
+        reach = reach * (1 - left)
+    value += reach * rows[-1]["leaf"]
+    size = known.sum(1)
+    weight = np.array([math.factorial(s) * math.factorial(n - s - 1) / math.factorial(n) for s in range(n)])
+    expected = [np.sum(weight[size[without]] * (value[without + (1 << i)] - value[without]))
+                for i in range(n) for without in [np.flatnonzero(~known[:, i])]]
+    _, contrib = trees.score_matrix(trees.compile_ensemble("comb", [f"f{i}" for i in range(n)], 0.0, rows), x[None])
+    assert np.allclose(contrib[0], expected, atol=1e-10)
+
+
+def test_importance_is_the_mean_of_known_contributions(spark):
+    ens = trees.compile_ensemble("t", ["waist", "alt", "age"], -0.25, FIXED)
+    rows = [("t", [115.0, 65.0, 1.0]), ("t", [75.0, 18.0, 2.0]), ("t", [101.0, 18.0, 3.0]), ("other", [1.0])]
+    df = spark.createDataFrame(rows, "variant string, features array<double>").repartition(3)
+    got = explain.shap_importance(df, {"t": ens}).orderBy("rank").collect()
+    assert [(r.feature, r.rank) for r in got] == [("waist", 1), ("alt", 2), ("age", 3)]
+    assert np.allclose([r.mean_abs_shap for r in got], [(1.4625 + 0.675 + 1.0125) / 3, (0.7875 + 0.075 + 0.2625) / 3, 0])
+
+
 def test_spark_scoring_matches_numpy_and_ignores_batching(spark):
     ens = trees.compile_ensemble("t", ["waist", "alt"], -0.25, FIXED)
     rows = [("t", i, [float(70 + i), float(10 + (i * 7) % 50)]) for i in range(200)]
