@@ -1,6 +1,6 @@
 """Median imputation with missing-value flags, and standardisation.
 
-Fitting is one aggregation over the training rows; the fitted state is a
+Fitting takes a few aggregations over the training rows; the fitted state is a
 small frozen object (medians, flags, input order) that applies as plain
 column expressions -- no UDF, no join.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import presets as P
+from riskframe.operators.ranking import medians
 
 
 @dataclass(frozen=True)
@@ -70,21 +71,20 @@ def fit_imputer(train: DataFrame, variant: str, features: Sequence[str],
                 exact: bool = True, accuracy: int = 10000) -> Imputer:
     """Learn medians and which features get a missing flag from training rows only.
 
-    ``exact`` uses the interpolating median (the mean of the two middle values
-    for an even count); otherwise ``percentile_approx`` with rank error about
-    1/accuracy, for inputs too large to sort.
+    ``exact`` takes the mean of the two middle values for an even count; otherwise
+    ``percentile_approx`` gives a value with rank error about 1/accuracy, in one pass.
     """
-    aggs = []
-    for f in features:
-        med = F.median(f) if exact else F.percentile_approx(F.col(f), 0.5, accuracy)
-        aggs += [med.cast("double").alias(f"m_{f}"), F.count_if(F.col(f).isNull()).alias(f"n_{f}")]
+    aggs = [F.count_if(F.col(f).isNull()).alias(f"n_{f}") for f in features]
+    if not exact:
+        aggs += [F.percentile_approx(F.col(f), 0.5, accuracy).cast("double").alias(f"m_{f}") for f in features]
     row = train.agg(*aggs).collect()[0]
-    empty = [f for f in features if row[f"m_{f}"] is None]
+    middle = medians(train, features) if exact else {f: row[f"m_{f}"] for f in features}
+    empty = [f for f in features if middle[f] is None]
     if empty:
         raise ValueError(f"no training values at all for {empty}; cannot impute")
     return Imputer(
         variant=variant, base_features=tuple(features),
-        medians=tuple((f, float(row[f"m_{f}"])) for f in features),
+        medians=tuple((f, float(middle[f])) for f in features),
         indicator_features=tuple(f"{f}_missing" for f in features if row[f"n_{f}"] > 0),
     )
 

@@ -1,84 +1,85 @@
-"""Exact running totals and ranks without a single-task window.
+"""Exact running totals, and so ranks and medians, without a single-task window.
 
-A window ordered over a whole group puts the group on one task. Here each
-group is cut into value ranges at approximate quantiles; each range is a
-window partition of its own, and the totals of all earlier ranges (a table
-of at most ``MAX_BUCKETS`` rows per group) are added back. The result is
-exact -- quantiles only decide where the cuts go.
+A window ordered over a whole group puts the group on one task. Here all rows
+are dealt to ranges of their sort order, as many as their number asks for;
+each range is a window partition of its own, and the totals of earlier ranges
+are added back.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
-ROWS_PER_BUCKET = 1_000_000
+from riskframe.session import materialize
 
-
-def _bucket_expr(value: Column, bounds: Sequence[float]) -> Column:
-    """Number of boundaries <= value, as a balanced tree of comparisons."""
-    def build(lo: int, hi: int) -> Column:
-        # result lies in [lo, hi]; bounds[lo:hi] decide it
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= F.lit(bounds[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-    return build(0, len(bounds))
-
-
-def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: a value range of ``order_col`` within each group, balanced by quantiles."""
-    counts = df.groupBy(*group_cols).count().collect()
-    plans = {}
-    for row in counts:
-        n = row["count"]
-        b = 1 if n <= rows_per_bucket else min(MAX_BUCKETS, 2 ** math.ceil(math.log2(n / rows_per_bucket)))
-        plans[tuple(row[c] for c in group_cols)] = b
-    if all(b == 1 for b in plans.values()):
-        return df.withColumn("_bucket", F.lit(0))
-    largest = max(plans.values())
-    probs = [i / largest for i in range(1, largest)]
-    qs = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col), probs, max(10000, 20 * largest)).alias("_q")
-    ).collect()
-    expr = F.lit(0)
-    for row in qs:
-        key = tuple(row[c] for c in group_cols)
-        bounds = sorted(set(x for x in (row["_q"] or []) if x is not None))
-        cond = F.lit(True)
-        for c, v in zip(group_cols, key):
-            cond = cond & F.col(c).eqNullSafe(F.lit(v))
-        expr = F.when(cond, _bucket_expr(F.col(order_col), bounds)).otherwise(expr)
-    return df.withColumn("_bucket", expr)
+ROWS_PER_RANGE = 1_000_000
+#: Shares of the values between which approximate quantiles place a median for certain, and their accuracy.
+BRACKET, ACCURACY = (0.49, 0.51), 10_000
 
 
 def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                 value_cols: Sequence[str], prefix: str = "before_",
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_range: int | None = None, at_most: int | None = None) -> DataFrame:
     """For every row, the sums of ``value_cols`` over rows of its group that sort strictly before it.
 
-    The first order column decides the value ranges; rows equal in it stay in
-    one range, so a strict order on all ``order_cols`` gives exact results.
+    ``order_cols`` must order the rows of a group strictly. Ranges follow groups and order
+    together, so a group of any size is spread. ``at_most`` is a known limit of
+    the row count, which saves counting.
+    """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
+    rows = df.count() if at_most is None else at_most
+    groups = list(group_cols)
+    before = Window.unboundedPreceding, -1
+    if rows <= rows_per_range:
+        own = Window.partitionBy(*groups).orderBy(*order_cols).rowsBetween(*before)
+        return df.select("*", *[F.coalesce(F.sum(v).over(own), F.lit(0)).alias(prefix + v) for v in value_cols])
+
+    # written, since the bounds of ranges may differ when a lost range is dealt again
+    ranged = materialize(df.repartitionByRange(-(-rows // rows_per_range), *groups, *order_cols)
+                         .withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy(*groups, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*before)  # one row for each range
+    offsets = totals.select(*[F.col(c).alias(f"_g_{c}") for c in groups], F.col("_range").alias("_r"), *[
+        F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    same = F.col("_range") == F.col("_r")
+    for c in groups:
+        same &= F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    own = Window.partitionBy("_range", *groups).orderBy(*order_cols).rowsBetween(*before)
+    return ranged.join(offsets, same).select(*df.columns, *[
+        (F.coalesce(F.sum(v).over(own), F.lit(0)) + F.col(f"_o_{v}")).alias(prefix + v) for v in value_cols])
+
+
+def medians(df: DataFrame, columns: Sequence[str], rows_per_range: int | None = None) -> dict[str, float | None]:
+    """The exact median of each column, NULLs left out; the mean of the two middle values for an even count.
+
+    Approximate quantiles bracket each median. Only values inside the bracket are
+    counted and ranked, in ranges, so no task holds a column.
     """
-    b = bucketize(df, group_cols, order_cols[0], rows_per_bucket)
-    keys = list(group_cols) + ["_bucket"]
-    totals = b.groupBy(*keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    w_b = Window.partitionBy(*group_cols).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[
-        F.coalesce(F.sum(f"_t_{v}").over(w_b), F.lit(0)).alias(f"_o_{v}") for v in value_cols
-    ])
-    # one row per (group, range): bounded by MAX_BUCKETS per group
-    joined = b.join(F.broadcast(offsets), keys, "inner")
-    w = Window.partitionBy(*keys).orderBy(*order_cols) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    out = joined.select("*", *[
-        (F.coalesce(F.sum(v).over(w), F.lit(0)) + F.col(f"_o_{v}")).alias(prefix + v)
-        for v in value_cols
-    ])
-    return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
+    names = [f"c{i}" for i in range(len(columns))]
+    values = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+    seen = values.agg(*[F.struct(F.count(n).alias("rows"), F.percentile_approx(n, list(BRACKET), ACCURACY).alias("between")).alias(n)
+                        for n in names]).first()
+    known = [n for n in names if seen[n]["rows"]]
+    if not known:
+        return dict.fromkeys(columns)
+    low, high = ({n: seen[n]["between"][i] for n in known} for i in (0, 1))
+    below = values.agg(*[F.count_if(F.col(n) < low[n]).alias(n) for n in known]).first()
+    inside = F.array(*[F.struct(F.lit(n).alias("name"), F.when(F.col(n).between(low[n], high[n]), F.col(n)).alias("value")) for n in known])
+    counted = values.select(F.inline(inside)).where("value IS NOT NULL").groupBy("name", "value").agg(F.count("*").alias("n"))
+    total = sum(seen[n]["rows"] for n in known)
+    ranked = prefix_sums(counted, ["name"], ["value"], ["n"], rows_per_range=rows_per_range,
+                         at_most=total if total <= (rows_per_range or ROWS_PER_RANGE) else None)
+
+    def holds(places: dict[str, int]) -> F.Column:
+        """Whether a value stands at its column's place, counted from 0 within the bracket."""
+        place = F.get(F.array(*[F.lit(places[n]) for n in known]), F.array_position(F.array(*map(F.lit, known)), F.col("name")).cast("int") - 1)
+        return (F.col("before_n") <= place) & (place < F.col("before_n") + F.col("n"))
+
+    lower = holds({n: (seen[n]["rows"] - 1) // 2 - below[n] for n in known})
+    upper = holds({n: seen[n]["rows"] // 2 - below[n] for n in known})
+    middle = ranked.groupBy("name").agg(((F.max(F.when(lower, F.col("value"))) + F.max(F.when(upper, F.col("value")))) / 2).alias("median"))
+    found = {r["name"]: r["median"] for r in middle.collect()}
+    return {c: found.get(n) for c, n in zip(columns, names)}
