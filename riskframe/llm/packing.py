@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,10 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 #: Pieces and gaps that one shard holds on average.
 SHARD = 200_000
-#: Words whose ids a task remembers, about; beyond that it keeps the most used half of them at most.
-REMEMBERED = 200_000
+#: Words whose ids a worker remembers, about; beyond that it keeps the most used half of them at most.
+REMEMBERED = 300_000
+#: Parts of words whose ids it remembers besides, without the marks and capitals that make words differ.
+PARTS = 600_000
 #: ASCII marks that often follow a word.
 MARKS = b".,;:!?*#$%&|"
 
@@ -47,8 +50,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, list[int]] = {}
-        self.wholes: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}  # ids as bytes, which take a third of the memory of lists
+        self.wholes: dict[str, bytes] = {}
         self.pending: list[bytes] = []
         self.ids, self.ends = array("I"), array("q", [0])
         self.uses = np.zeros(0, np.int64)
@@ -66,26 +69,27 @@ class WordIds(dict):
             self.ids.extend(ids[ends[old]:ends[old + 1]])
             self.ends.append(len(self.ids))
         self.uses = self.uses[kept] // 2
-        self.parts.clear()
-        self.wholes.clear()
+        for known in (self.parts, self.wholes):
+            if len(known) > PARTS:
+                known.clear()
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         self.pending.append(word)
         return number
 
-    def part(self, text: str) -> list[int]:
+    def part(self, text: str) -> bytes:
         if (ids := self.parts.get(text)) is None:
-            ids = self.parts[text] = [t.id for t in self.tokenizer.model.tokenize(text)]
+            ids = self.parts[text] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
         return ids
 
-    def whole(self, text: str) -> list[int]:
+    def whole(self, text: str) -> bytes:
         if text.isascii() and text.isalpha():
             return self.part(text.lower())
         if (ids := self.wholes.get(text)) is None:
             clean = self.tokenizer.normalizer.normalize_str(text)
             split = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)
-            ids = self.wholes[text] = [i for part, _ in split for i in self.part(part)]
+            ids = self.wholes[text] = b"".join(self.part(part) for part, _ in split)
         return ids
 
     def learn(self) -> None:
@@ -94,9 +98,9 @@ class WordIds(dict):
             body = word.rstrip(MARKS)
             text = body.decode("utf-8", "replace")
             if text and text[-1].isalpha() and b"<|" not in word:
-                self.ids.extend(self.whole(text))  # letters and the marks behind them never share a token
+                self.ids.frombytes(self.whole(text))  # letters and the marks behind them never share a token
                 if len(body) < len(word):
-                    self.ids.extend(self.part(word[len(body):].decode()))
+                    self.ids.frombytes(self.part(word[len(body):].decode()))
             else:
                 self.ids.extend(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
             self.ends.append(len(self.ids))
@@ -122,6 +126,12 @@ class WordIds(dict):
             yield ids[np.arange(total) + np.repeat(ends[n] - stops + sizes, sizes)]
 
 
+@lru_cache(maxsize=1)
+def known_words(path: str) -> WordIds:
+    """The words a worker process has met, kept from task to task."""
+    return WordIds(path)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str = "text") -> DataFrame:
     """Tokenise each document, end it, and cut it into pieces of at most ``length`` ids.
 
@@ -132,7 +142,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = known_words(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -53,6 +54,20 @@ def test_token_ids_stay_right_after_forgetting(monkeypatch):
         assert next(words.encode([text.encode()])).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_equal_those_of_the_whole_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(packing.tokenizer_path())
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["unbelievable", "Été.", "x1y22", "cats", "dogs!", "straße"], k=rng.randrange(60))) for _ in range(40)] + [None, ""]
+    got = packing.cut_pieces(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), packing.tokenizer_path(), 16)
+    want = []
+    for i, text in enumerate(texts):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, packing.END], "<u4")
+        want += [(i, n, at, len(ids[at:at + 16]), zlib.crc32(ids[at:at + 16].tobytes())) for n, at in enumerate(range(0, len(ids), 16))]
+    assert sorted(map(tuple, got.collect())) == want
+
+
 @pytest.mark.parametrize("shard", [7, 1000])
 def test_packing_is_whole_and_tight(spark, shard):
     sizes = random.Random(3).choices(range(1, 101), k=400)
