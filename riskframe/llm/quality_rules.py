@@ -207,8 +207,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    own = docs.columns
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document")
     # written once: a filter on the counts would otherwise work them out again for each use
-    measured = materialize(measure(docs.withColumn("stratum", stratum())), "quality")
-    cutoffs = learn_cutoffs(measured.drop("text"), read_table(spark, root, "labels"))
-    return apply_cutoffs(measured, cutoffs).where("kept").select(*[F.col(f"`{c}`") for c in own])
+    measured = materialize(measure(docs.select(document, "doc_id", "text", stratum().alias("stratum"))).drop("text"), "quality")
+    cutoffs = learn_cutoffs(measured.drop("_document"), read_table(spark, root, "labels"))
+    return apply_cutoffs(measured, cutoffs).where("kept").select("_document.*")

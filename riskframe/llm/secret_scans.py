@@ -53,8 +53,7 @@ def spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: i
 
 def pair_codes(token: Column) -> Column:
     """A number for each pair of neighbouring characters of the alphabet."""
-    codes = F.transform(F.sequence(F.lit(1), F.length(token)),
-                        lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1)
+    codes = F.transform(F.slice(F.split(token, ""), 1, F.greatest(F.length(token), F.lit(1))), lambda x: F.instr(F.lit(ALPHABET), x) - 1)
     return let(codes, lambda c: F.transform(F.slice(c, 2, F.greatest(F.size(c) - 1, F.lit(0))),
                                             lambda x, i: c[i] * SIZE + x))
 
@@ -128,15 +127,16 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", least
     base = F.concat(*[spans(body, k, i, p, g, n) for i, (k, p, g, n) in enumerate(SHAPES)])
     weights = constant_array(ratios, "double")
 
-    def looks_random(s: Column) -> Column:
-        token = F.substring(body, s["start"] + 1, s["stop"] - s["start"])
+    def looks_random(token: Column) -> Column:
         total = F.aggregate(pair_codes(token), F.lit(0.0), lambda a, p: a + F.get(weights, p))
-        return total > least * (s["size"] - 1)
+        return total > least * (F.length(token) - 1)
 
     def add_random(known: Column) -> Column:
-        free = F.filter(spans(body, "random", len(SHAPES), CANDIDATE, 0, 20),
-                        lambda s: ~F.exists(known, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
-        return F.array_sort(F.concat(known, F.filter(free, looks_random)))
+        # both arrays hold every candidate in order, so no token is looked up by its place in the text
+        tokens = F.arrays_zip(spans(body, "random", len(SHAPES), CANDIDATE, 0, 20).alias("span"),
+                              F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)).alias("token"))
+        free = F.filter(tokens, lambda t: ~F.exists(known, lambda k: (k["start"] < t["span"]["stop"]) & (t["span"]["start"] < k["stop"])))
+        return F.array_sort(F.concat(known, F.transform(F.filter(free, lambda t: looks_random(t["token"])), lambda t: t["span"])))
 
     return docs.withColumn(name, let(base, add_random))
 

@@ -1,6 +1,7 @@
 """Quality rules, URL filters, decontamination and secret scans on small rows."""
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,20 @@ def test_secrets_are_found_and_cut(spark):
     assert clean == {1: 'é [secret]" [secret] token:abc [secret] end', 2: None, 3: ""}
 
 
+def test_very_long_tokens_are_judged_in_seconds(spark):
+    docs = spark.createDataFrame([(1, "see " + "QmFzZTY0" * 125_000, "en", "x")], DOCS)  # made up, like an embedded image
+    began = time.time()
+    assert [len(r.secrets) for r in secret_scans.find_secrets(docs, [0.1] * secret_scans.SIZE ** 2).collect()] == [1]
+    assert time.time() - began < 60
+
+
+def test_good_documents_keep_columns_named_like_measures(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, "one two three four five six seven eight nine ten eleven", "en", "own", -5, True), (2, "short", "en", "own", -6, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, stratum string, n_words int, kept boolean")
+    assert [tuple(r) for r in quality_rules.keep_good(spark, docs, str(tmp_path)).collect()] == rows[:1]
+
+
 def test_models_tell_random_strings_from_words(spark):
     parts = ["inform", "ation", "develop", "ment", "organ", "temper", "ature", "under", "stand", "ing", "relat", "ion", "ship"]
     words = [a + b + c for a in parts for b in parts for c in parts]
