@@ -25,6 +25,7 @@ from riskframe.operators.cohort import labelled_rows
 from riskframe.operators.profile import training_data_hash
 from riskframe.plans.cohort import labelled_table
 from riskframe.session import materialize, run_dir
+from riskframe.sources.bundles import BUNDLE_SCHEMA, publish_bundles
 
 ROWS_PER_TRAIN_PARTITION = 50_000
 
@@ -212,9 +213,9 @@ def fit_predict_forest(rows: DataFrame, variant: str, features: Sequence[str]) -
     return out.select(F.lit(variant).alias("variant"), P.KEY, F.col("y").cast("int").alias("y"), "p")
 
 
-def _tuned(rows_scored: DataFrame, min_recall: float = P.MIN_RECALL):
+def _tuned(rows_scored: DataFrame, min_recall: float = P.MIN_RECALL, policy: str = "packaged"):
     val = rows_scored.filter(F.col("split") == "val")
-    pick = metrics.pick_threshold(val, ["variant"], ["packaged"], min_recall).collect()[0]
+    pick = metrics.pick_threshold(val, ["variant"], [policy], min_recall).collect()[0]
     return float(pick["threshold"]), pick["selection_method"], float(pick["recall"])
 
 
@@ -262,17 +263,17 @@ METRIC_COLUMNS = ["auroc", "pr_auc", "precision", "recall", "f1", "brier_score",
                   "tn", "fp", "fn", "tp"]
 
 
-def _importance(rows: DataFrame, fit: FittedBoosted) -> DataFrame:
-    """Mean absolute contribution per input over all train and val rows."""
-    pool = rows.filter(F.col("split").isin("train", "val"))
+def _importance(rows: DataFrame, fit: FittedBoosted, splits: Sequence[str] = ("train", "val")) -> DataFrame:
+    """Mean absolute contribution per input over all rows of the given splits."""
+    pool = rows.filter(F.col("split").isin(*splits))
     return explain.shap_importance(boosted_vectors(pool, fit), {fit.variant: fit.ensemble})
 
 
 def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None,
-                      revision: str = "unknown") -> DataFrame:
+                      revision: str = "unknown", params: Mapping = P.BOOSTED_PARAMS) -> DataFrame:
     """Per feature set: fit, tune on val, evaluate on test and package a bundle.
 
-    Writes under ``out_dir``: ``bundles`` (same layout as packaged bundles),
+    Writes under ``out_dir``: a store of ``bundles`` with one more version, and
     per-variant metrics, model card and importance report, and split stats.
     """
     out = out_dir or run_dir(spark, "package")
@@ -285,7 +286,7 @@ def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None
     total = labelled.count()
 
     def one(variant: str, feats: Sequence[str]):
-        fit = fit_boosted(spark, rows, variant, feats, out)
+        fit = fit_boosted(spark, rows, variant, feats, out, params=params)
         scored = materialize(score_boosted(rows, fit), f"scored_{variant}")
         thr, method, _ = _tuned(scored)
         m = _test_metrics(scored, thr).collect()[0].asDict()
@@ -294,7 +295,7 @@ def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None
         metric_doc = {k: m[k] for k in METRIC_COLUMNS}
         spark.createDataFrame([json.dumps(metric_doc)], "string").coalesce(1).write.text(
             f"{out}/{variant}_metrics.json")
-        card = {"model_id": f"{variant}-gbt-{P.BOOSTED_PARAMS['n_trees']}x{P.BOOSTED_PARAMS['max_depth']}",
+        card = {"model_id": f"{variant}-gbt-{params['n_trees']}x{params['max_depth']}",
                 "timestamp": datetime.now(timezone.utc).isoformat(), "revision": revision,
                 "dataset_fingerprint": fingerprint,
                 "rows": {"total": total, "labeled": sum(counts.values()),
@@ -315,14 +316,7 @@ def train_and_package(spark: SparkSession, root: str, out_dir: str | None = None
     done = per_variant(one)
     bundles = [b for b, _ in done]
     results = [r for _, r in done]
-    bundle_schema = (
-        "variant string, model_id string, base_features array<string>, feature_order array<string>, "
-        "medians array<struct<feature:string,value:double>>, indicator_features array<string>, "
-        "threshold double, min_recall double, selection_method string, low_lt double, "
-        "medium_lt double, bias double, trees array<struct<tree:int,node:int,feature:string,"
-        "split:double,left_node:int,right_node:int,leaf:double,cover:double>>, "
-        "created_at timestamp, dataset_fingerprint string")
-    spark.createDataFrame(bundles, bundle_schema).write.parquet(f"{out}/model_bundles.parquet")
+    publish_bundles(spark.createDataFrame(bundles, BUNDLE_SCHEMA), f"{out}/bundles")
     return spark.createDataFrame(results, (
         "variant string, n_train long, n_val long, n_test long, threshold double, "
         "selection_method string, auroc double, pr_auc double, precision double, recall double, "
@@ -357,6 +351,37 @@ def retrain_top_features(spark: SparkSession, root: str, n: int = P.TOP_FEATURES
         "tn long, fp long, fn long, tp long"))
 
 
+def base_inputs(ranked: Sequence[str], n: int = P.TOP_FEATURES, least: int = P.LEAST_BASE_INPUTS) -> list[str]:
+    """The base features among the first ``n`` ranked inputs, without missing-value flags."""
+    kept = [f for f in ranked[:n] if not f.endswith("_missing")]
+    if len(kept) < least:
+        raise ValueError(f"only {len(kept)} base features among the {n} most important inputs; at least {least} are needed")
+    return kept
+
+
+def refit_base_inputs(spark: SparkSession, root: str, params: Mapping = P.REFIT_PARAMS) -> DataFrame:
+    """The core boosted model beside one fitted on its most important base features only, on test.
+
+    Importance is taken over the training rows. Both thresholds are tuned on val.
+    """
+    rows = modelling_rows(spark, root)
+    work = run_dir(spark, "refit")
+
+    def evaluated(model: str, features: Sequence[str]) -> tuple[FittedBoosted, tuple]:
+        fit = fit_boosted(spark, rows, "core", features, f"{work}/{model}", params=params)
+        scored = materialize(score_boosted(rows, fit), f"scored_{model}")
+        threshold, _, _ = _tuned(scored, policy="notebook")
+        m = _test_metrics(scored, threshold).first()
+        return fit, (model, list(features), len(features), threshold, *[m[k] for k in METRIC_COLUMNS])
+
+    full, first = evaluated("full", P.FEATURE_SETS["core"])
+    ranked = [r["feature"] for r in _importance(rows, full, ["train"]).orderBy("rank").collect()]
+    _, second = evaluated("top", base_inputs(ranked))
+    return spark.createDataFrame([first, second], (
+        "model string, features array<string>, n_features int, threshold double, auroc double, pr_auc double, "
+        "precision double, recall double, f1 double, brier_score double, tn long, fp long, fn long, tp long"))
+
+
 def compare_models(spark: SparkSession, root: str, out_dir: str | None = None,
                    n_top: int = P.TOP_FEATURES) -> DataFrame:
     """Logistic, forest, boosted and reduced boosted models per feature set, on test.

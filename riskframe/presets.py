@@ -91,6 +91,9 @@ BOOSTED_PARAMS = {
     "n_trees": 500, "max_depth": 4, "learning_rate": 0.05, "subsample": 0.8,
     "colsample": 0.8, "max_bins": 256, "seed": SEED,
 }
+# The refit on base features takes more trees, and needs so many features at least.
+REFIT_PARAMS = {**BOOSTED_PARAMS, "n_trees": 800}
+LEAST_BASE_INPUTS = 5
 FOREST_TREES = 300
 FOREST_MAX_DEPTH = 30
 LOGISTIC_MAX_ITER = 1000
