@@ -46,7 +46,8 @@ def compile_rules(spark: SparkSession, host_rules: list[tuple[str, str]],
     ``.`` + rule that starts before the first slash.
     """
     rows = [("host", r, v, "." + r) for r, v in host_rules] + [("pattern", r, v, r) for r, v in patterns]
-    rules = spark.createDataFrame(rows, "kind string, rule string, action string, body string")
+    names = ("kind", "rule", "action", "body")
+    rules = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])))
     escaped = F.regexp_replace("body", r"([^A-Za-z0-9*])", r"\\$1")
     found = F.regexp_replace(escaped, r"\*+", ".*")
     return rules.select(
