@@ -250,26 +250,24 @@ def score_valid(valid: DataFrame, imputers: Sequence[Imputer], ensembles: Mappin
                 meta: DataFrame, feature_orders: Mapping[str, Sequence[str]]) -> DataFrame:
     """Score routed, mapped requests: probability, band, top factors, warnings.
 
+    Only inputs, ids and warnings go through the scoring stage.
     ``meta`` (one row per bundle) is broadcast; rows are scored in one narrow
     Arrow stage by the variant they were routed to.
     """
     vec = F.lit(None).cast("array<double>")
     for imp in imputers:
         vec = F.when(F.col("variant") == imp.variant, imp.vector()).otherwise(vec)
-    rows = valid.withColumn("features", vec)
+    warnings = F.concat("route_warnings", F.array_compact(F.array("sex_warning")), "unit_warnings")
+    rows = valid.select("log_id", "request_id", "variant", warnings.cast("array<string>").alias("warnings"), vec.alias("features"))
     scored = score_vectors(rows, ensembles, explain=True)
     scored = scored.join(F.broadcast(meta), "variant", "left")
     factors = factor_array(names_column(feature_orders), F.col("features"), F.col("contributions"))
-    warnings = F.concat(F.col("route_warnings"),
-                        F.array_compact(F.array(F.col("sex_warning"))),
-                        F.col("unit_warnings"))
     return scored.select(
-        "*",
+        "log_id", "request_id", "warnings", "low_lt", "medium_lt",
         F.col("model_id").alias("model_used"),
         F.col("probability").alias("risk_probability"),
         risk_label(F.col("probability"), F.col("low_lt"), F.col("medium_lt")).alias("risk_label"),
         factors.cast(FACTORS_TYPE).alias("top_factors"),
-        warnings.cast("array<string>").alias("warnings"),
     )
 
 
