@@ -1,9 +1,11 @@
 """Archives, packing, language model, repeats, licenses and near duplicates on small rows."""
 
 import io
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +97,35 @@ def test_language_model_prefers_known_order(spark):
     assert class_lm.score_texts(tests, class_lm.train(docs.limit(0))).where("score < 0 OR n_known = 0").count() == 3
 
 
+def test_words_that_are_not_exchanged_first_find_their_class(spark, monkeypatch):
+    rng = random.Random(3)
+    nouns, verbs = [f"n{i}" for i in range(40)], [f"v{i}" for i in range(40)]
+    text = lambda: " ".join(f"{rng.choice(nouns)} {rng.choice(verbs)}" for _ in range(30))
+    monkeypatch.setattr(class_lm, "FIRST", 40)
+    monkeypatch.setattr(class_lm, "COMMON", 50)
+    docs = spark.createDataFrame([(i, text(), "x") for i in range(80)], DOCS)
+    words = class_lm.learn_words(docs)
+    kinds = {}
+    for r in words.table.where("word != ''").collect():
+        kinds.setdefault(r["class"], set()).add(r["word"][0])
+    assert len(words.common) <= 50 and words.distinct == 81 and all(len(k) == 1 for k in kinds.values())
+
+
+def test_single_word_scores_equal_a_plain_count(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["A", "a", "b.", "é", "c,", "1"], k=rng.randrange(9))), "x") for i in range(30)] + [(30, None, "x"), (30, "new\u00a0x  A\x0b", "x")]
+    counts = Counter(w for _, t, _ in rows[:20] for w in class_lm.words_of(t.encode()))
+    total, kinds = sum(counts.values()), len(counts)
+    docs = spark.createDataFrame(rows, DOCS).withColumn("score", F.lit("clash"))
+    got = class_lm.score_texts(docs, class_lm.train(docs.where("doc_id < 20")))
+    want = []
+    for i, t, _ in rows:
+        words = class_lm.words_of((t or "").encode())
+        want.append((i, len(words), sum(w in counts for w in words), round(sum(math.log10((counts[w] + 1) / (total + kinds + 1)) for w in words), 6)))
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got.collect()) == sorted(want)
+    assert got.where("score < 0").count() == len(rows)
+
+
 def test_repeats_go_from_later_documents(spark):
     rng = random.Random(2)
     words = lambda n: [rng.choice("abcdefghijklmnop") * rng.randint(1, 4) for _ in range(n)]
