@@ -114,14 +114,14 @@ class CompiledEnsemble:
         """What explaining needs of the trees; left out when rows are only scored."""
         by_size: dict[tuple, list] = {}
         for root in self.roots:
-            leaves, inner = _leaves(self, int(root))
+            leaves, inner = leaf_paths(self, int(root))
             if inner:
                 size = (len(leaves).bit_length(), max(len(path) for _, path in leaves).bit_length())
                 by_size.setdefault(size, []).append((leaves, inner))
         return [_tree_paths(self, trees) for trees in by_size.values()]
 
 
-def _leaves(ens: CompiledEnsemble, root: int) -> tuple[list, list[int]]:
+def leaf_paths(ens: CompiledEnsemble, root: int) -> tuple[list, list[int]]:
     """(leaf, [(split, input, went left, cover ratio), ...]) of one tree, and the nodes of its splits."""
     inner: list[int] = []
     leaves, stack = [], [(root, [])]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import presets as P
-from riskframe.operators import explain, metrics, preprocess, profile, trees
+from riskframe.operators import curves, explain, metrics, preprocess, profile, trees
 from riskframe.operators.cohort import labelled_rows
 from riskframe.operators.splits import make_splits
 from riskframe.plans.cohort import feature_table, labelled_table
@@ -127,6 +127,12 @@ def shap_importance(spark: SparkSession, root: str, out_dir: str | None = None)
     return imp
 
 
+def risk_curves(spark: SparkSession, root: str) -> DataFrame:
+    """How each packaged model's average margin moves as one measurement rises, for judging its reasoning."""
+    pk = load_packaged(spark, root)
+    return curves.risk_curves(feature_table(spark, root), pk.imputers, pk.ensembles)
+
+
 def select_top_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve most important inputs per packaged model."""
     pk = load_packaged(spark, root)
