@@ -26,11 +26,12 @@ NOTICES = {
 }
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
-#: Label of a license identifier by its first part, and whether it is permissive.
+#: Label of a license identifier by its first part, and whether it is permissive. Of others that is unknown.
 FAMILIES = {
-    "mit": True, "apache": True, "bsd": True, "isc": True, "cc0": True, "unlicense": True, "zlib": True,
+    "0bsd": True, "mit": True, "apache": True, "bsd": True, "isc": True, "cc0": True, "unlicense": True, "zlib": True,
     "gpl": False, "lgpl": False, "agpl": False, "mpl": False, "epl": False, "cc": False,
 }
+LABELS = {"cc0": "cc", "0bsd": "bsd"}
 BINDS = {"or": 1, "and": 2, "with": 3}
 SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, permissive boolean")
@@ -76,9 +77,10 @@ def evaluate(expression: str) -> tuple[set[str], bool | None]:
     """Labels that an expression names, and whether permissive terms can be chosen.
 
     ``or`` leaves the choice to the reader, ``and`` asks for both sides, and
-    ``with`` adds an exception to the license before it. None: no license named.
+    ``with`` adds an exception to the license before it. None: no license named,
+    or the answer hangs on one that is not known.
     """
-    stack: list[tuple[set[str], bool]] = []
+    stack: list[tuple[set[str], bool | None]] = []
     for token in to_postfix(expression):
         if token in BINDS:
             if len(stack) < 2:
@@ -87,11 +89,12 @@ def evaluate(expression: str) -> tuple[set[str], bool | None]:
             if token == "with":
                 stack.append((left, free_left))
             else:
-                free = free_left or free_right if token == "or" else free_left and free_right
+                sides, decides = {free_left, free_right}, token == "or"
+                free = decides if decides in sides else None if None in sides else not decides
                 stack.append((left | right, free))
         else:
-            family = re.split(r"[-.+0-9]", token)[0] if token != "cc0" and not token.startswith("cc0-") else "cc0"
-            stack.append(({"cc" if family == "cc0" else family or token}, FAMILIES.get(family, False)))
+            family = re.match(r"cc0|0bsd|[^-.+0-9]*", token)[0] or token
+            stack.append(({LABELS.get(family, family)}, FAMILIES.get(family)))
     return stack[0] if stack else (set(), None)
 
 

@@ -3,17 +3,20 @@
 Each record is one gzip member, so a reader inflates an archive in small steps,
 frames every block by its Content-Length and checks the digests as it goes.
 Pages with equal payloads are stored once; the others become revisit records.
+Archives of other writers can be read too: they may hold further kinds of
+records, ids that name no page, and records without digests.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,9 @@ from riskframe.session import materialize, run_dir
 CHUNK = 1 << 18
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-          "payload_digest string, payload string")
+          "payload_digest string, payload string, record_id string, refers_to_id string")
+#: Holds a URL that no header line can hold as it is, percent-encoded.
+RAW_URL = "X-Page-URL"
 
 
 def digest(data: bytes) -> str:
@@ -37,8 +42,20 @@ def page_urn(page_id: int | None) -> str:
 
 
 def urn_page(urn: str | None) -> int | None:
-    number = (urn or "")[len("<urn:page:"):-1]
-    return int(number) if number else None
+    """The page that an id names; null for ids of other writers."""
+    number = re.fullmatch(r"<urn:page:(-?[0-9]+)>", urn or "")
+    return int(number[1]) if number else None
+
+
+def url_fields(url: str) -> list[tuple[str, str]]:
+    """The URL as it is where a header line can hold it, else also percent-encoded as a whole."""
+    plain = re.sub(r"[\x00-\x20\x7F-\xA0\u2028\u2029]", lambda c: quote(c[0]), url)
+    return [("WARC-Target-URI", plain), *([(RAW_URL, quote(url, safe=""))] if plain != url else [])]
+
+
+def target_url(fields: dict[str, str]) -> str | None:
+    raw = fields.get(RAW_URL.lower())
+    return fields.get("warc-target-uri") if raw is None else unquote(raw)
 
 
 def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
@@ -50,7 +67,7 @@ def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to
               ("WARC-Date", "1970-01-01T00:00:00Z"), ("Content-Type", "application/http; msgtype=response"),
               ("WARC-Payload-Digest", f"sha1:{digest(payload)}"), ("WARC-Block-Digest", f"sha1:{digest(block)}")]
     if url is not None:
-        fields.append(("WARC-Target-URI", quote(url, safe="")))
+        fields += url_fields(url)
     if revisit:
         fields += [("WARC-Refers-To", page_urn(refers_to)), ("WARC-Profile", PROFILE)]
     head = "".join(f"{k}: {v}\r\n" for k, v in [*fields, ("Content-Length", len(block))])
@@ -77,32 +94,49 @@ def inflate_members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
 
 
 def headers(raw: bytes) -> dict[str, str]:
-    lines = raw.decode("utf-8").split("\r\n")[1:]
+    lines = raw.decode("utf-8", "replace").split("\r\n")[1:]
     return {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
 
 
+def differs(stated: str | None, data: bytes) -> bool:
+    """Whether a stated SHA-1 is not that of the data; other kinds of digests are not checked."""
+    kind, _, value = (stated or "").partition(":")
+    return kind.lower() == "sha1" and len(value) == 32 and value.upper() != digest(data)
+
+
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """Every record of an archive; a wrong length or digest is an error."""
+    """Every record of an archive, of any type; a wrong length or digest is an error.
+
+    The payload of an HTTP message is what follows its header, that of other
+    blocks is all of them. Revisits have none: their size is null unless the header states it.
+    """
     for pieces in inflate_members(stream):
         data = bytearray()
         while (end := data.find(b"\r\n\r\n")) < 0:
-            data += next(pieces)
+            if (piece := next(pieces, None)) is None:
+                raise ValueError("record has no end of its header")
+            data += piece
         fields = headers(bytes(data[:end]))
-        size = int(fields["content-length"])
+        name, size = fields.get("warc-record-id"), int(fields["content-length"])
         del data[:end + 4]
         for piece in pieces:
             data += piece
         block = bytes(data[:size])
         if len(data) != size + 4 or data[size:] != b"\r\n\r\n":
-            raise ValueError(f"record {fields['warc-record-id']} is not framed by its Content-Length")
-        if fields["warc-block-digest"] != f"sha1:{digest(block)}":
-            raise ValueError(f"record {fields['warc-record-id']} has a wrong block digest")
-        http, _, payload = block.partition(b"\r\n\r\n")
+            raise ValueError(f"record {name} is not framed by its Content-Length")
+        if differs(fields.get("warc-block-digest"), block):
+            raise ValueError(f"record {name} has a wrong block digest")
+        http, payload = {}, block
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            head, _, payload = block.partition(b"\r\n\r\n")
+            http = headers(head)
         revisit = fields["warc-type"] == "revisit"
-        if not revisit and fields["warc-payload-digest"] != f"sha1:{digest(payload)}":
-            raise ValueError(f"record {fields['warc-record-id']} has a wrong payload digest")
+        # some writers state the digest of a chunked body after joining its chunks
+        if not revisit and "transfer-encoding" not in http and differs(fields.get("warc-payload-digest"), payload):
+            raise ValueError(f"record {name} has a wrong payload digest")
+        stated = http.get("content-length", "")
         yield {"fields": fields, "revisit": revisit, "payload": None if revisit else payload,
-               "payload_bytes": int(headers(http)["content-length"])}
+               "payload_bytes": len(payload) if not revisit else int(stated) if stated.isdecimal() else None}
 
 
 def file_system(folder: str):
@@ -154,23 +188,30 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
 
 def read_archives(files: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the archives that ``write_archives`` reported, one task for each archive."""
+    """The records of the archives that a table of paths names, one task for each archive.
+
+    ``folder`` says which file system holds them. Records of all types are listed;
+    ``page_id`` and ``refers_to`` are null where ``record_id`` and ``refers_to_id`` name no page.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = file_system(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
-                            ("payload_digest", pa.string()), ("payload", pa.string())])
+                            ("payload_digest", pa.string()), ("payload", pa.string()),
+                            ("record_id", pa.string()), ("refers_to_id", pa.string())])
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             rows, held = [], 0
             with store.open_input_stream(path, compression=None) as stream:
                 for record in read_records(stream):
                     fields = record["fields"]
-                    payload = record["payload"].decode() if with_payload and not record["revisit"] else None
+                    payload = record["payload"].decode("utf-8", "replace") if with_payload and not record["revisit"] else None
                     rows.append({
-                        "page_id": urn_page(fields["warc-record-id"]), "url": fields.get("warc-target-uri"),
+                        "page_id": urn_page(fields.get("warc-record-id")), "url": target_url(fields),
                         "record_type": fields["warc-type"], "refers_to": urn_page(fields.get("warc-refers-to")),
                         "payload_bytes": record["payload_bytes"], "payload": payload,
-                        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:")})
+                        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:") if "warc-payload-digest" in fields
+                        else None if record["revisit"] else digest(record["payload"]),
+                        "record_id": fields.get("warc-record-id"), "refers_to_id": fields.get("warc-refers-to")})
                     held += len(payload or "") + 200
                     if held > 16 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -179,8 +220,7 @@ def read_archives(files: DataFrame, folder: str, with_payload: bool = True) -> D
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     spread = files.select("path").repartition(max(1, files.count()))
-    records = spread.mapInArrow(read, RECORD)
-    return records.withColumn("url", F.url_decode("url"))
+    return spread.mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

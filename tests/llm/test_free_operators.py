@@ -1,5 +1,6 @@
 """Archives, packing, language model, repeats, licenses and near duplicates on small rows."""
 
+import gzip
 import io
 import math
 import os
@@ -36,6 +37,27 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(record + record[:-20])))
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # records made up for the test, as other programs write them
+    def record(kind, block, *fields):
+        head = "".join(f"{x}\r\n" for x in (f"WARC-Type: {kind}", *fields, f"Content-Length: {len(block)}"))
+        return gzip.compress(b"WARC/1.0\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    (tmp_path / "other.warc.gz").write_bytes(
+        record("warcinfo", b"software: x\r\n", "WARC-Record-ID: <urn:uuid:1>", "Content-Type: application/warc-fields")
+        + record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "WARC-Record-ID: <urn:uuid:2>", "Content-Type: application/http; msgtype=request")
+        + record("response", b"HTTP/1.1 200 OK\r\n\r\nb\xffdy", "WARC-Record-ID: <urn:uuid:3>", http, "WARC-Target-URI: http://a/?q=%20", "WARC-Block-Digest: md5:x")
+        + record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Record-ID: <urn:uuid:4>", http, "WARC-Refers-To: <urn:uuid:3>"))
+    files = spark.createDataFrame([(str(tmp_path / "other.warc.gz"),)], "path string")
+    got = {r.record_id[-2]: r for r in warc.read_archives(files, f"file://{tmp_path}").collect()}
+    assert [got[k].record_type for k in "1234"] == ["warcinfo", "request", "response", "revisit"]
+    assert (got["3"].payload, got["3"].payload_bytes, got["3"].url, got["3"].page_id) == ("b\ufffddy", 4, "http://a/?q=%20", None)
+    assert got["3"].payload_digest == warc.digest(b"b\xffdy") and got["1"].payload == "software: x\r\n"
+    assert (got["4"].refers_to_id, got["4"].refers_to, got["4"].payload_bytes) == ("<urn:uuid:3>", None, None)
+    assert b"\r\nWARC-Target-URI: http://a/b?c=d%20e\r\n" in gzip.decompress(warc.write_record(1, "http://a/b?c=d%20e", b"", None, False))
+
+
 def test_token_ids_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
@@ -151,7 +173,9 @@ def test_repeats_go_from_later_documents(spark):
 @pytest.mark.parametrize("text,labels,free", [
     ("MIT OR GPL-2.0-only", {"mit", "gpl"}, True), ("MIT AND GPL-2.0-only", {"mit", "gpl"}, False),
     ("(MIT OR GPL-3.0) AND (Apache-2.0 WITH LLVM-exception) */", {"mit", "gpl", "apache"}, True),
-    ("GPL-2.0 OR MIT AND GPL-3.0", {"gpl", "mit"}, False), ("MIT OR", {"mit"}, True), ("(MIT", {"mit"}, True), ("", set(), None), (") x", set(), None)])
+    ("GPL-2.0 OR MIT AND GPL-3.0", {"gpl", "mit"}, False), ("MIT OR", {"mit"}, True), ("(MIT", {"mit"}, True), ("", set(), None), (") x", set(), None),
+    ("0BSD", {"bsd"}, True), ("CC0-1.0", {"cc"}, True), ("Foo-1.0", {"foo"}, None), ("Foo-1.0 OR MIT", {"foo", "mit"}, True),
+    ("Foo-1.0 AND MIT", {"foo", "mit"}, None), ("Foo-1.0 AND GPL-2.0", {"foo", "gpl"}, False)])
 def test_license_expressions(text, labels, free):
     assert licenses.evaluate(text) == (labels, free)
 
