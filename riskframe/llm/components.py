@@ -12,13 +12,15 @@ def _stars(links: DataFrame) -> DataFrame:
     """Tie every node's neighbours to the smallest node around it.
 
     First larger neighbours move to the minimum, then smaller ones; the graph's
-    components stay the same while its trees grow flat.
+    components stay the same while its trees grow flat. Tables of links are merged by
+    node, since they take far more memory than their compressed files suggest.
     """
     both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    large = both.where("v > u").join(lowest.hint("merge"), "u") \
+        .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-    return large.join(lowest, "u").select(F.inline(F.array(
+    return large.join(lowest.hint("merge"), "u").select(F.inline(F.array(
         F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v"))))) \
         .where("u <> v").distinct()
 

@@ -4,7 +4,8 @@ A signature is ``CHUNKS`` chunks of ``PER_CHUNK`` short hashes. If two signature
 differ in fewer than ``2 * CHUNKS`` hashes, some chunk differs in one at most;
 leaving out each hash of each chunk in turn therefore gives the pair a key in
 common. Documents with common keys form families, within which full shingle
-sets are compared.
+sets are compared. All these tables are merged by key: they compress so well that
+Spark would take them for small ones and hold each whole in memory.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def candidate_families(sets: DataFrame) -> DataFrame:
     """(node, root) of sets that common keys connect. Each key ties its sets to one of them only."""
     keys = sets.select("node", F.explode(F.array(*chunk_keys())).alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    ties = keys.join(shared, "key").where("node > hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    ties = keys.join(shared.hint("merge"), "key").where("node > hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
     return connected_components(ties.distinct())
 
 
@@ -105,11 +106,11 @@ def confirm(members: DataFrame, docs: DataFrame, percent: int, text: str, block:
     task is cut into blocks, and each pair of blocks is compared by itself.
     """
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
-    spread = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
+    spread = members.join(blocks.hint("merge"), "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("node", "root", F.col("doc_id").alias("_doc"), "shingle_set",
                 F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.select("doc_id", F.col(text).alias("body")).join(spread, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    texts = docs.select("doc_id", F.col(text).alias("body")).join(spread.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         nodes, sets = [], []
@@ -140,13 +141,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text"
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     families = candidate_families(sets)
     rooted = families.union(families.select("root", "root").distinct())
-    members = sets.drop("signature").join(rooted, "node")
+    members = sets.drop("signature").join(rooted.hint("merge"), "node")
     groups = connected_components(confirm(members, docs, percent, text, block))
-    named = sets.select("node", "shingle_set", "doc_id").join(groups, "node", "left") \
+    named = sets.select("node", "shingle_set", "doc_id").join(groups.hint("merge"), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "root").select("shingle_set", "component_id")
-    return signed.join(named, "shingle_set", "left").select(
+    named = named.join(smallest.hint("merge"), "root").select("shingle_set", "component_id")
+    return signed.join(named.hint("merge"), "shingle_set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
