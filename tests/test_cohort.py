@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import cohort, guidelines, models, profiles, requests, training
 from riskframe.plans.reference_sql import ORACLE
@@ -89,3 +90,18 @@ def test_data_overview_sections(spark, sf001):
     summary = cohort.label_summary(spark, sf001).collect()[0]
     assert counts["total_rows"] == summary.total_rows
     assert counts["labeled_rows"] == summary.labeled_rows
+
+
+SMALL_MODULES = {
+    "p_demo": ["ridageyr", "riagendr", "ridreth3"], "p_bmx": ["bmxbmi", "bmxwaist"], "p_biopro": ["lbxsatsi", "lbxsassi", "lbxsgtsi"],
+    "p_cbc": ["lbxpltsi"], "p_hdl": ["lbdhdd"], "p_trigly": ["lbxtr"], "p_glu": ["lbxglu", "lbxin", "wtsaf2yr"],
+    "p_alq": ["alq121", "alq130"], "p_paq": ["pad680"]}
+
+
+@pytest.mark.parametrize("job", [cohort.labelled_table])
+def test_modules_are_merged_however_small_their_files(spark, scratch, job):
+    for name, columns in SMALL_MODULES.items():
+        spark.range(3).select(F.col("id").alias("seqn"), *[F.lit(30.0).alias(c) for c in columns]) \
+            .write.parquet(f"{scratch}/{name}.parquet")
+    plan = job(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
