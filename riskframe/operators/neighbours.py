@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from riskframe.session import materialize
 
-#: Items and queries of one cluster that meet in one task, and queries compared at once.
-BLOCK, SLICE = 8192, 256
+#: Items and queries that meet in one task, about, and queries compared at once.
+BLOCK, SLICE = 32_768, 256
 #: Items for each cluster on average, most clusters, and the sample that centres are fitted on.
 CLUSTER_ITEMS, MAX_CLUSTERS, SAMPLE = 512, 4096, 40_000
 #: Radians by which bounds are widened, far above rounding errors.
@@ -62,6 +62,11 @@ class Clusters:
     centres: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
+    shelves: np.ndarray | None = None
+
+    def shelve(self, block: int) -> None:
+        """Put consecutive clusters on shelves of about ``block`` items, so that a query is sent once to a shelf."""
+        self.shelves = np.unique((np.cumsum(self.sizes) - self.sizes) // block, return_inverse=True)[1]
 
     def around(self, queries: np.ndarray, k: int) -> np.ndarray:
         """Which clusters each query searches first: the nearest that together hold ``k`` items."""
@@ -94,8 +99,9 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, key: str = "log_id", i
 
     Both tables have an ``embedding``. Vectors without a direction have no neighbours
     and are nobody's neighbour. The result is that of comparing all pairs. Centres
-    are fitted on a sample, which decides only how many clusters can be skipped. A
-    large cluster is searched in blocks, each in a task of its own.
+    are fitted on a sample, which decides only how many clusters can be skipped.
+    Clusters stand on shelves, each searched in a task of its own, or in blocks if it
+    is large. A query is sent to a shelf once, whatever the number of clusters it searches there.
     """
     queries, items = (with_direction(x).select(c, "embedding") for x, c in ((queries, key), (items, item)))
     count = items.count()
@@ -111,22 +117,26 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, key: str = "log_id", i
         for row in held.groupBy("_cluster").agg(F.count("*").alias("n"), F.max("_angle").alias("r")).collect():
             known.sizes[row["_cluster"]], known.radii[row["_cluster"]] = row["n"], row["r"]
 
+    known.shelve(block)
     search = _searcher(held, known, k, key, item, block)
     if centres is None:
-        return _best(search(queries.withColumn("_cluster", F.lit(0))), k, key, item)
-    first = materialize(_best(search(_choose(queries, lambda q, _: known.around(q, k))), k, key, item), "near-items")
+        return _best(search(_choose(queries, known, lambda q, _: np.ones((len(q), 1), bool))), k, key, item)
+    first = materialize(_best(search(_choose(queries, known, lambda q, _: known.around(q, k))), k, key, item), "near-items")
     worst = first.filter(F.col("rank") == k).select(key, F.col("similarity").alias("_worst"))
 
     def others(q: np.ndarray, similarity: np.ndarray) -> np.ndarray:
         return known.within(q, np.arccos(np.clip(similarity, -1, 1))) & ~known.around(q, k)
 
     # a query without k finds yet has searched every cluster already
-    rest = search(_choose(queries.join(worst, key), others))
+    rest = search(_choose(queries.join(worst.hint("merge"), key), known, others))
     return _best(first.select(key, item, "similarity").unionByName(rest), k, key, item)
 
 
-def _choose(queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> DataFrame:
-    """One row for each query and cluster to search."""
+def _choose(queries: DataFrame, known: Clusters, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> DataFrame:
+    """One row for each query and shelf to search, with a bit for each cluster of the shelf.
+
+    ``_worst`` is the similarity that a find must reach.
+    """
     own = queries.columns[:2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +144,19 @@ def _choose(queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray | None]
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
                 worst = part.column(2).to_numpy() if part.num_columns > 2 else None
-                row, cluster = np.nonzero(choose(unit_rows(part.column(1)), worst))
-                chosen = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*chosen.columns[:2], pa.array(cluster, pa.int32())], [*own, "_cluster"])
+                chosen = choose(unit_rows(part.column(1)), worst)
+                least = np.full(len(chosen), -2.0) if worst is None else worst
+                for shelf in range(known.shelves[-1] + 1):
+                    bits = chosen[:, known.shelves == shelf]
+                    row = np.flatnonzero(bits.any(axis=1))
+                    if len(row):
+                        yield pa.RecordBatch.from_arrays(
+                            [*part.take(pa.array(row)).columns[:2], pa.array(np.full(len(row), shelf, np.int32)), pa.array(least[row]),
+                             pa.array([b.tobytes() for b in np.packbits(bits[row], axis=1)], pa.binary())],
+                            [*own, "_shelf", "_worst", "_bits"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in queries.schema[:2])
-    return queries.mapInArrow(run, f"{kinds}, _cluster int")
+    return queries.mapInArrow(run, f"{kinds}, _shelf int, _worst double, _bits binary")
 
 
 def _best(pairs: DataFrame, k: int, key: str, item: str) -> DataFrame:
@@ -149,38 +166,59 @@ def _best(pairs: DataFrame, k: int, key: str, item: str) -> DataFrame:
 
 
 def _searcher(held: DataFrame, known: Clusters, k: int, key: str, item: str, block: int) -> Callable[[DataFrame], DataFrame]:
-    """Compares queries with all items of the cluster that each row names; keeps k finds for each row and block."""
-    parts = F.array(*[F.lit(int(n)) for n in known.sizes // block + 1])
+    """Compares queries with the chosen clusters of the shelf that each row names; keeps k finds for each row and block."""
+    shelves = known.shelves
+    parts = F.array(*[F.lit(int(n)) for n in np.bincount(shelves, known.sizes) // block + 1])
+    shelf = F.get(F.split(F.lit(",".join(map(str, shelves))), ",").cast("array<int>"), F.col("_cluster"))
+    held = held.select(item, "embedding", "_cluster", shelf.alias("_shelf"))
 
     def deal(column: str, blocks: Column) -> Column:
         return F.pmod(F.xxhash64(column), blocks).cast("int")
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by(item)  # a stable sort then settles ties
-        rows, places, values = [], [], []
+        right = right.sort_by(item)  # places then settle ties
+        rows, places, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(left) and len(right):
-            a, b = unit_rows(left["embedding"]), unit_rows(right["embedding"])
+            a, b, clusters = unit_rows(left["embedding"]), unit_rows(right["embedding"]), right["_cluster"].to_numpy()
+            worst = left["_worst"].to_numpy()
+            bits = np.unpackbits(np.frombuffer(b"".join(left["_bits"].to_pylist()), np.uint8).reshape(len(left), -1), axis=1)
+            members = [(bit, np.flatnonzero(clusters == c)) for bit, c in enumerate(np.flatnonzero(shelves == right["_shelf"][0].as_py()))]
             for start in range(0, len(a), SLICE):
-                # rounded, since equal vectors may differ in their last bits
-                found = np.round(a[start:start + SLICE] @ b.T, 12)
-                top = np.argsort(-found, axis=1, kind="stable")[:, :k]
-                rows.append(np.repeat(np.arange(start, start + len(top)), top.shape[1]))
-                places.append(top.ravel())
-                values.append(np.take_along_axis(found, top, axis=1).ravel())
-        rows, places, values = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, places, values))
+                row, place, value = [], [], []
+                for bit, own in members:
+                    asked = start + np.flatnonzero(bits[start:start + SLICE, bit])
+                    if len(asked) and len(own):
+                        # rounded, since equal vectors may differ in their last bits
+                        found = np.round(a[asked] @ b[own].T, 12)
+                        least = worst[asked, None]
+                        if len(own) > k and (least < -1).any():
+                            least = np.maximum(least, np.partition(found, -k, axis=1)[:, [-k]])
+                        i, j = np.nonzero(found >= least)
+                        row.append(asked[i])
+                        place.append(own[j])
+                        value.append(found[i, j])
+                if row:
+                    row, place, value = map(np.concatenate, (row, place, value))
+                    order = np.lexsort((place, -value, row))
+                    ranked = row[order]
+                    top = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+                    rows.append(row[top])
+                    places.append(place[top])
+                    values.append(value[top])
+        rows, places, values = map(np.concatenate, (rows, places, values))
         return pa.table({key: left[key].take(pa.array(rows)), item: right[item].take(pa.array(places)),
                          "similarity": pa.array(values, pa.float64())})
 
     def search(asked: DataFrame) -> DataFrame:
         kind, name = (x.schema[c].dataType.simpleString() for x, c in ((asked, key), (held, item)))
-        loads = asked.groupBy("_cluster").agg((F.floor(F.count("*") / block) + 1).cast("int").alias("_loads"))
-        items = held.join(F.broadcast(loads), "_cluster").select(
-            item, "embedding", "_cluster", deal(item, F.get(parts, F.col("_cluster"))).alias("_i"),
+        loads = asked.groupBy("_shelf").agg((F.floor(F.count("*") / block) + 1).cast("int").alias("_loads"))
+        items = held.join(F.broadcast(loads), "_shelf").select(
+            item, "embedding", "_cluster", "_shelf", deal(item, F.get(parts, F.col("_shelf"))).alias("_i"),
             F.explode(F.sequence(F.lit(0), F.col("_loads") - 1)).alias("_q"))
-        wanted = asked.join(F.broadcast(loads), "_cluster").select(
-            key, "embedding", "_cluster", deal(key, F.col("_loads")).alias("_q"),
-            F.explode(F.sequence(F.lit(0), F.get(parts, F.col("_cluster")) - 1)).alias("_i"))
-        groups = ["_cluster", "_q", "_i"]
+        wanted = asked.join(F.broadcast(loads), "_shelf").select(
+            key, "embedding", "_worst", "_bits", "_shelf", deal(key, F.col("_loads")).alias("_q"),
+            F.explode(F.sequence(F.lit(0), F.get(parts, F.col("_shelf")) - 1)).alias("_i"))
+        groups = ["_shelf", "_q", "_i"]
         return wanted.groupBy(*groups).cogroup(items.groupBy(*groups)).applyInArrow(best, f"`{key}` {kind}, `{item}` {name}, similarity double")
 
     return search

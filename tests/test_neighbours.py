@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskframe.operators.neighbours import Clusters, angles, fit_centres, nearest
+from riskframe.operators.neighbours import Clusters, _choose, angles, fit_centres, nearest
 
 
 @pytest.mark.parametrize("block", [7, 1000])
@@ -58,3 +58,12 @@ def test_far_clusters_are_skipped(spark):
     reach = np.arccos(np.take_along_axis(a @ b.T, best[:, 3:], 1)[:, 0])
     searched = known.around(a, 4) | known.within(a, reach)
     assert (searched @ known.sizes).sum() < 0.2 * len(a) * len(b)
+
+
+def test_queries_are_sent_once_to_each_shelf(spark):
+    rng = np.random.default_rng(3)
+    known = Clusters(rng.normal(size=(40, 4)), np.full(40, 10), np.full(40, np.pi))
+    known.shelve(200)
+    queries = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(5)], "log_id long, embedding array<double>")
+    sent = _choose(queries, known, lambda q, _: np.ones((len(q), 40), bool)).collect()
+    assert sorted((r["log_id"], r["_shelf"]) for r in sent) == [(i, shelf) for i in range(5) for shelf in range(2)]
