@@ -55,7 +55,7 @@ def weighted_prevalence(labelled: DataFrame, weights: DataFrame) -> DataFrame:
     ``weights`` has the participant key, ``weight`` and ``ridreth3``. Each labelled
     adult stands for ``weight`` people. A column that a row sums over reads ``all``.
     """
-    people = labelled.join(weights, P.KEY).select(
+    people = labelled.join(weights.hint("merge"), P.KEY).select(
         F.when(F.col("sex_code") == 1, "male").when(F.col("sex_code") == 2, "female").otherwise("unknown").alias("sex"),
         F.when(F.col("age_years") < 40, "18-39").when(F.col("age_years") < 60, "40-59").otherwise("60+").alias("age_group"),
         F.coalesce(F.col("ridreth3").cast("long").cast("string"), F.lit("unknown")).alias("ethnicity"),

@@ -25,7 +25,7 @@ def weighted_prevalence(spark: SparkSession, root: str) -> DataFrame:
     """Prevalence of fatty liver in the population that the survey stands for, with all subtotals."""
     modules = read_modules(spark, root, ("p_demo", "p_glu"))
     weights = modules["p_glu"].select(P.KEY, F.col("wtsaf2yr").alias("weight")).join(
-        modules["p_demo"].select(P.KEY, "ridreth3"), P.KEY)
+        modules["p_demo"].select(P.KEY, "ridreth3").hint("merge"), P.KEY)
     return population.weighted_prevalence(labelled_adults(spark, root), weights)
 
 
