@@ -1,6 +1,7 @@
 """Request parsing, units, validation, routing and scoring on made-up request bodies."""
 
 import json
+import math
 from datetime import datetime
 
 import pytest
@@ -175,3 +176,18 @@ def test_lenient_validation(spark):
     for i, (_, errors) in enumerate(LENIENT):
         assert [(e["field"], e["issue"], e["received"]) for e in found[i]["validation_errors"]] == errors, i
         assert found[i]["valid"] == (not errors)
+
+
+def test_each_body_is_read_once_and_whole(spark):
+    # made-up bodies: text after the object, a lone surrogate, a repeated key, numbers of odd forms
+    bodies = ['{"a": 1}],[{}', '{"request_id": "a\\ud800"}', '{"labs": {"alt_u_l": true, "alt_u_l": 12345678901234567890123}}',
+              '{"patient": {"age_years": NaN, "waist_cm": -0.0, "sex": "NaN"}, "labs": [1]}']
+    log = spark.createDataFrame([(i, None, "c", "r", b) for i, b in enumerate(bodies)],
+                                "log_id long, received_at timestamp, client_id string, route string, body string")
+    parsed = rq.parse_bodies(log)
+    rows = {r["log_id"]: r for r in parsed.collect()}
+    assert [rows[i]["parse_ok"] for i in range(4)] == [False, True, True, True]
+    assert rows[1]["request_id"] == "a?" and rows[2]["alt_u_l"] == 12345678901234567890123.0
+    assert rows[3]["age_years"] is None and rows[3]["t_age_years"] == "null" and rows[3]["sex"] == "NaN"
+    assert math.copysign(1, rows[3]["waist_cm"]) == 1 and rows[3]["t_labs"] == "array" and rows[3]["t_alt_u_l"] == "absent"
+    assert "variant_get" not in parsed._jdf.queryExecution().optimizedPlan().toString()

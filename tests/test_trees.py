@@ -160,3 +160,20 @@ def test_packaged_bundles_pass_both_checks(spark, sf001):
     b = bundles_table(spark, sf001)
     spark_side = {r.variant: r.ok for r in trees.bundle_check(b).collect()}
     assert spark_side == trees.check_rows(b.collect()) == {"core": True, "enhanced": True}
+
+
+def test_explained_cases_are_kept_for_later_rows(monkeypatch):
+    ens = trees.compile_ensemble("t", ["waist", "alt"], -0.25, FIXED)
+    rows = np.array([[115.0, 65.0], [75.0, 18.0], [101.0, 18.0]])
+    _, first = trees.score_matrix(ens, rows)
+    monkeypatch.setattr(trees.TreePaths, "explain", None)
+    _, again = trees.score_matrix(ens, rows[::-1] + 0.5)
+    assert np.array_equal(again, first[::-1])
+
+
+def test_contributions_when_no_more_cases_are_kept(monkeypatch):
+    monkeypatch.setattr(trees, "KNOWN_CASES", 1)
+    ens = trees.compile_ensemble("t", ["waist", "alt"], -0.25, FIXED)
+    for _ in range(2):
+        _, contrib = trees.score_matrix(ens, np.array([[115.0, 65.0], [75.0, 18.0], [101.0, 18.0]]))
+        assert np.allclose(contrib, [[1.4625, 0.7875], [-0.675, -0.075], [1.0125, -0.2625]])
