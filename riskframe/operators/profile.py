@@ -7,8 +7,9 @@ one small exchange) followed by work on a handful of result rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,14 +63,20 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def _csv_field(df: DataFrame, name: str):
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = plain_double(c.cast("double"))
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit(""))
+def _csv_line(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The named columns of a row as one line of CSV text, NULL as nothing.
+
+    Neighbouring DOUBLE columns share one expression: written out for each, the
+    plan fills the driver.
+    """
+    parts = []
+    for double, names in groupby(columns, lambda c: isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))):
+        if double:
+            values = F.array(*[F.col(c).cast("double") for c in names])
+            parts.append(F.transform(values, lambda x: F.coalesce(plain_double(x), F.lit(""))))
+        else:
+            parts += [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in names]
+    return F.concat(F.concat_ws(",", *parts), F.lit("\n"))
 
 
 def dataset_fingerprint(labelled: DataFrame,
@@ -84,7 +91,7 @@ def dataset_fingerprint(labelled: DataFrame,
     """
     rows = labelled.filter(F.col(label).isNotNull()).select(*columns) \
         .orderBy(key).limit(n_rows)
-    line = F.concat(F.concat_ws(",", *[_csv_field(rows, c) for c in columns]), F.lit("\n"))
+    line = _csv_line(rows, columns)
     text = rows.select(F.col(key).alias("_k"), line.alias("_line")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_k", "_line"))),
                                  lambda s: s["_line"]), "").alias("_body"),
@@ -102,7 +109,7 @@ def training_data_hash(labelled: DataFrame, columns: Sequence[str] = P.FINGERPRI
                        label: str = P.LABEL) -> DataFrame:
     """Content hash of all labelled rows, whatever their order: row hashes added modulo 2**48."""
     rows = labelled.filter(F.col(label).isNotNull())
-    line = F.concat(F.concat_ws(",", *[_csv_field(rows, c) for c in columns]), F.lit("\n"))
+    line = _csv_line(rows, columns)
     value = F.conv(F.substring(F.sha2(line, 256), 1, 12), 16, 10).cast("decimal(38,0)")
     total = F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")) % F.lit(1 << 48)
     return rows.select(value.alias("value")).agg(

@@ -4,7 +4,7 @@ import hashlib
 from decimal import Decimal
 
 from riskframe import presets as P
-from riskframe.operators.profile import dataset_fingerprint
+from riskframe.operators.profile import dataset_fingerprint, training_data_hash
 
 
 def _plain(x):
@@ -34,3 +34,12 @@ def test_fingerprint_text(spark):
     assert got.rows_hashed == 2
     assert got.fingerprint == hashlib.sha256(text.encode()).hexdigest()[:12]
     assert "10000000.0" in text
+
+
+def test_columns_of_a_hash_share_one_expression(spark):
+    def size(n):
+        df = spark.createDataFrame([], ", ".join(["k long", f"{P.LABEL} int", *(f"c{i} double" for i in range(n))]))
+        hashed = training_data_hash(df, [f"c{i}" for i in range(n)])
+        return hashed._jdf.queryExecution().analyzed().toString().count("^-")
+
+    assert size(12) == size(1)
