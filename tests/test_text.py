@@ -71,6 +71,22 @@ def test_retrieval_scores_ties_and_citations(spark):
     assert cites[1].retrieval_warning is None
 
 
+def test_retrieval_makes_no_row_for_each_pair_of_sets(spark, monkeypatch, capsys):
+    monkeypatch.setattr(text, "CHUNK_BLOCK", 4)
+    monkeypatch.setattr(text, "QUERY_BLOCK", 3)
+    words = [f"w{i}" for i in range(12)]
+    chunks = {f"c::{i:04d}": {w for j, w in enumerate(words) if i * 37 >> j & 1} for i in range(90)}
+    asked = {i: {w for j, w in enumerate(words) if i * 53 >> j & 1} | {"elsewhere"} for i in range(60)}
+    postings = spark.createDataFrame([(c, w) for c, held in chunks.items() for w in held], "chunk_id string, token string")
+    queries = spark.createDataFrame([(i, " ".join(sorted(q))) for i, q in asked.items()], "log_id long, query string")
+    found = text.retrieve_topk(queries, postings)
+    expected = {(i, rank, c, -score) for i, q in asked.items() for rank, (score, c) in enumerate(
+        sorted((-len(q & held), c) for c, held in chunks.items() if q & held)[:4], 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys" in line and "_asked" in line and "_held" in line]
+
+
 def test_fused_rankings_name_documents_by_chunk(spark):
     chunks = spark.createDataFrame([("a::0", "a"), ("a::1", "a"), ("b::0", "b"), ("c::0", "c"), ("c::1", "c")], "chunk_id string, doc_id string")
     passages = spark.createDataFrame([("x1", "c"), ("x2", "b"), ("x3", "c")], "chunk_id string, doc_id string")
