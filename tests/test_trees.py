@@ -177,3 +177,19 @@ def test_contributions_when_no_more_cases_are_kept(monkeypatch):
     for _ in range(2):
         _, contrib = trees.score_matrix(ens, np.array([[115.0, 65.0], [75.0, 18.0], [101.0, 18.0]]))
         assert np.allclose(contrib, [[1.4625, 0.7875], [-0.675, -0.075], [1.0125, -0.2625]])
+
+
+def test_every_row_finds_its_cell_again(monkeypatch):
+    """Values at and between splits, and missing ones: kept cells give what trees without kept cells give."""
+    rng = np.random.default_rng(3)
+    rows = [r for t in range(5) for r in _random_tree(rng, t, 4, 5)]
+    at = np.array([r["split"] for r in rows if r["split"] is not None])
+    x = np.concatenate([rng.choice(at, (300, 4)), rng.normal(size=(300, 4)), [[np.nan] * 4]])
+    kept = trees.compile_ensemble("r", [f"f{i}" for i in range(4)], 0.3, rows)
+    first, again = trees.score_matrix(kept, x), trees.score_matrix(kept, x)
+    assert 0 < kept.cells.n_kept <= len(kept.cells.place)
+    monkeypatch.setattr(trees, "KNOWN_CASES", 0)
+    anew = trees.score_matrix(trees.compile_ensemble("r", kept.feature_order, 0.3, rows), x)
+    for a, b, c in zip(first, again, anew):
+        assert np.array_equal(a, b) and np.allclose(a, c, atol=1e-12)
+    assert np.array_equal(first[0], trees.score_matrix(kept, x, explain=False)[0])
