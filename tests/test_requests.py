@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import scoring
 from riskframe.plans.models import load_packaged
-from riskframe.plans.requests import prepare, score_prepared
+from riskframe.plans.requests import prepare, routed_requests, score_prepared
 from riskframe.sources import requests as rq
 
 
@@ -191,3 +191,12 @@ def test_each_body_is_read_once_and_whole(spark):
     assert rows[3]["age_years"] is None and rows[3]["t_age_years"] == "null" and rows[3]["sex"] == "NaN"
     assert math.copysign(1, rows[3]["waist_cm"]) == 1 and rows[3]["t_labs"] == "array" and rows[3]["t_alt_u_l"] == "absent"
     assert "variant_get" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_answers_read_only_requests_of_their_route(spark, scratch):
+    rows = [(i, datetime(2026, 3, 2), "c", route, _body()) for i, route in enumerate(["/v1/risk", "/v1/other", "/v1/risk", None])]
+    spark.createDataFrame([*rows, rows[0]], "log_id long, received_at timestamp, client_id string, route string, body string") \
+        .write.parquet(f"{scratch}/request_log.parquet")
+    found = routed_requests(spark, scratch, "/v1/risk")
+    assert sorted((r.log_id, r.valid) for r in found.collect()) == [(0, True), (2, True)]
+    assert not [c for c in found.columns if c.startswith("t_")]
