@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import strip_ws
 from riskframe.operators import text
 
 
@@ -125,3 +126,9 @@ def test_brief_text_and_display(spark):
                                    "direction:string,impact:double,value:double>>")
     rows = text.factor_display(scored).orderBy("rank").collect()
     assert [(r.display_name, r.bar_pct) for r in rows] == [("bmi missing", 100.0), ("ALT", 16.0)]
+
+
+def test_strip_removes_what_python_strips(spark):
+    texts = [f"{c}a{c} b{c}{c}" for c in map(chr, [*range(1, 0x100), *range(0x2000, 0x2070), 0x1680, 0x180E, 0x3000, 0xFEFF])] + ["", " ", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t").alias("s")).collect()
+    assert all(r.s == (r.t if r.t is None else r.t.strip()) for r in got)
